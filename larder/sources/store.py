@@ -33,16 +33,25 @@ class TableStore:
     def _commits(self, table: str) -> str:
         return f"{self.root}/{table}/_commits"
 
-    def write(self, df: DataFrame, table: str, schema=None) -> str:
-        """Write ``df`` as the new version of ``table`` and make it current."""
+    def stage(self, df: DataFrame, table: str, schema=None) -> tuple[str, str, str]:
+        """Write ``df`` as a new, not yet current, version of ``table``."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.root}/{table}/v={version}"
         out = conform(df, schema) if schema is not None else df
         out.write.mode("errorifexists").parquet(location)
+        return table, version, location
+
+    def commit(self, staged: tuple[str, str, str]) -> str:
+        """Make a staged version current by writing its commit record."""
+        table, version, location = staged
         record = self.spark.createDataFrame([(version, location)], "version string, location string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self._commits(table)}/{version}")
         return location
 
+    def write(self, df: DataFrame, table: str, schema=None) -> str:
+        """Write ``df`` as the new version of ``table`` and make it current."""
+        return self.commit(self.stage(df, table, schema))
+
     def current_location(self, table: str) -> str | None:
         """The folder of the newest committed version, or None if there is none."""
         try:
