@@ -80,6 +80,11 @@ def filter_min_orders(df: DataFrame, min_orders: int, key: str = "customer_id")
     return kept.select(*df.columns)
 
 
+def orders_per_customer(df: DataFrame) -> DataFrame:
+    """Rows per customer (a partially aggregated count, safe on the hot customer)."""
+    return df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def filter_orders(joined: DataFrame, start_date=None, end_date=None,
                   min_amount=None, min_orders=None) -> DataFrame:
     """The dashboard's filters, in order: date range, minimum amount per order,

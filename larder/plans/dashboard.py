@@ -44,6 +44,12 @@ def dashboard_filter_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.filter_bounds(joined_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT)
 
 
+def orders_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per customer after the date and amount filters: the order-count filter's choices."""
+    spent = reporting.filter_orders(joined_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT)
+    return reporting.orders_per_customer(spent)
+
+
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.summary_metrics(filtered_orders(spark, tables_dir))
 

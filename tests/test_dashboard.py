@@ -15,7 +15,7 @@ from tests.oracle import assert_matches_sql
 JOBS = [
     "join_orders_customers", "dashboard_filtered_orders", "dashboard_filter_bounds",
     "dashboard_summary", "dashboard_top_customers", "dashboard_weekly_revenue",
-    "revenue_by_customer", "top_customers_all_time", "weekly_revenue_all_time", "summary_all_time",
+    "orders_per_customer", "revenue_by_customer", "top_customers_all_time", "weekly_revenue_all_time", "summary_all_time",
 ]
 
 
