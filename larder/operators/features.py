@@ -90,11 +90,19 @@ def feature_table(customers: DataFrame, kept: DataFrame, repeat_threshold: int =
 
 @dataclass
 class FeatureRun:
-    """The feature table and what the job reports about it."""
+    """The feature table and what the job reports about it (counts on demand)."""
     table: DataFrame
     fences: Fences
-    rows_before: int
-    rows_kept: int
+    rows: DataFrame
+    kept: DataFrame
+
+    @property
+    def rows_before(self) -> int:
+        return self.rows.count()
+
+    @property
+    def rows_kept(self) -> int:
+        return self.kept.count()
 
     @property
     def removed(self) -> int:
@@ -110,13 +118,14 @@ def build_customer_features(customers: DataFrame, orders: DataFrame, dedupe_amou
     count once; without it every order row counts. The fences are computed
     once over all rows or pairs, orphan customers included.
     """
-    rows = distinct_customer_amounts(orders) if dedupe_amounts else orders.select("customer_id", "total_amount")
-    rows = rows.checkpoint(eager=True)
+    if dedupe_amounts:
+        # The distinct pairs feed both the fences and the filter: materialise them once.
+        rows = distinct_customer_amounts(orders).checkpoint(eager=True)
+    else:
+        rows = orders.select("customer_id", "total_amount")
     fences = iqr_fences(rows, "total_amount", exact=exact)
     kept = remove_outliers(rows, fences)
-    rows_before = rows.count()
-    rows_kept = kept.count()
-    return FeatureRun(feature_table(customers, kept), fences, rows_before, rows_kept)
+    return FeatureRun(feature_table(customers, kept), fences, rows, kept)
 
 
 def feature_checks(features: DataFrame) -> DataFrame:

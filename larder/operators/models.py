@@ -26,16 +26,26 @@ FEATURES = ("total_orders", "total_revenue")
 MIN_TRAINING_ROWS = 100
 
 
-def training_set(features: DataFrame, feature_cols=FEATURES, label: str = "repeat_customer",
-                 min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """customer_id, the features (revenue as double) and ``label``; refuses fewer than ``min_rows``."""
-    got = features.select("customer_id").limit(min_rows).count()
+def require_rows(df: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """``df`` itself, after checking it has at least ``min_rows`` rows (stops counting there)."""
+    got = df.limit(min_rows).count()
     if got < min_rows:
         raise ValueError(f"training set has {got} rows; at least {min_rows} are required")
+    return df
+
+
+def training_columns(features: DataFrame, feature_cols=FEATURES, label: str = "repeat_customer") -> DataFrame:
+    """customer_id, the features (revenue as double) and the label as ``label``."""
     cols = [F.col(c).cast("double").alias(c) if c == "total_revenue" else F.col(c) for c in feature_cols]
     return features.select("customer_id", *cols, F.col(label).cast("int").alias("label"))
 
 
+def training_set(features: DataFrame, feature_cols=FEATURES, label: str = "repeat_customer",
+                 min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """The model input; refuses to train on fewer than ``min_rows`` rows."""
+    return require_rows(training_columns(features, feature_cols, label), min_rows)
+
+
 def hash_unit(key: Column, salt: str) -> Column:
     """The first 32 bits of MD5('<salt>:<key>') as an unsigned integer (a bigint)."""
     digest = F.md5(F.concat(F.lit(f"{salt}:"), key.cast("string")))

@@ -5,9 +5,9 @@ the sorted column. A global sort window or Spark's ``percentile`` aggregate
 would gather every distinct value in one task. Instead:
 
 1. count rows per distinct value (a partially aggregated group-by);
-2. cut the distinct values into about ``buckets`` ranges at approximate
-   quantile edges, and count rows per range (a few thousand rows reach the
-   driver);
+2. cut the distinct values into ranges of about 200,000 values at
+   approximate quantile edges, and count rows per range (one small row per
+   range reaches the driver); small inputs form a single range;
 3. find the range holding each wanted rank, and sort only those ranges,
    each in its own task, with a running sum of the counts.
 
@@ -34,29 +34,37 @@ def _rank_positions(n: int, probs) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), buckets: int = 2048) -> list:
+def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), values_per_range: int = 200_000) -> list:
     """Exact p-quantiles of the non-null values of ``column``.
 
     With the n values sorted and numbered 0 to n-1, the p-quantile is the
     value at position p*(n-1), interpolated linearly between neighbours.
     Returns floats, or None for each p when there are no values.
+
+    The distinct values are cut into about distinct/``values_per_range``
+    ranges, so no task ever sorts more than about ``values_per_range``
+    distinct values, however large the input.
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    edges_row = counts.agg(
-        F.sum("n").alias("total"),
-        F.percentile_approx(F.col("v").cast("double"),
-                            [i / buckets for i in range(1, buckets)], 10 * buckets).alias("edges"),
-    ).first()
-    total = edges_row["total"]
+    sizes = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    total, distinct = sizes["total"], sizes["distinct"]
     if not total:
         return [None for _ in probs]
-    edges = sorted({e for e in (edges_row["edges"] or []) if e is not None and math.isfinite(e)})
-    splits = [-math.inf] + edges + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b").transform(
-        counts.withColumn("_vd", F.col("v").cast("double")))
-    per_bucket = sorted((int(r["_b"]), int(r["n"])) for r in
-                        bucketed.groupBy("_b").agg(F.sum("n").alias("n")).collect())
+    ranges = max(1, math.ceil(distinct / values_per_range))
+    if ranges == 1:
+        bucketed = counts.withColumn("_b", F.lit(0.0))
+        per_bucket = [(0, int(total))]
+    else:
+        edges_row = counts.agg(F.percentile_approx(
+            F.col("v").cast("double"), [i / ranges for i in range(1, ranges)],
+            max(10000, 10 * ranges)).alias("edges")).first()
+        edges = sorted({e for e in (edges_row["edges"] or []) if e is not None and math.isfinite(e)})
+        splits = [-math.inf] + edges + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b").transform(
+            counts.withColumn("_vd", F.col("v").cast("double")))
+        per_bucket = sorted((int(r["_b"]), int(r["n"])) for r in
+                            bucketed.groupBy("_b").agg(F.sum("n").alias("n")).collect())
 
     positions = _rank_positions(total, probs)
     wanted = sorted({r for lo, hi, _ in positions for r in (lo, hi)})

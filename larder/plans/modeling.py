@@ -29,8 +29,8 @@ GRID = {"num_trees": (50, 100, 200), "max_depth": (10, 20, 30), "min_leaf": (1,
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training set with its split, materialised once: customer_id, features, label, bucket, split."""
-    base = models.training_set(features_frame(spark, tables_dir))
-    return models.assign_split(base).checkpoint(eager=True)
+    base = models.training_columns(features_frame(spark, tables_dir))
+    return models.require_rows(models.assign_split(base).checkpoint(eager=True))
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def split_train_val_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fixed revenue rule ------------------------------------------------------------------------------
 
 def fixed_rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = models.assign_split(training_set(spark, tables_dir))
+    data = model_input(spark, tables_dir)
     return data.withColumn("prediction", (F.col("total_revenue") > FIXED_RULE_REVENUE).cast("int"))
 
 

@@ -26,14 +26,14 @@ def test_matches_sql(spark, mid_dir, odd_dir, name):
         assert_matches_sql(df, tables_dir, expected_sql(name))
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 2048])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("values_per_range", [50, 333, 200_000])
+def test_exact_quantiles_match_numpy(spark, values_per_range):
     rng = random.Random(7)
     values = [rng.choice([5.0, 5.0, 5.0, 12.5]) if i % 3 == 0 else round(rng.uniform(-50, 900), 2)
               for i in range(3000)] + [None, None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
-    got = exact_quantiles(df, "x", probs, buckets=buckets)
+    got = exact_quantiles(df, "x", probs, values_per_range=values_per_range)
     arr = np.array([v for v in values if v is not None])
     want = [float(np.quantile(arr, p, method="linear")) for p in probs]
     assert got == pytest.approx(want, rel=1e-12, abs=1e-9)
