@@ -177,6 +177,13 @@ def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEA
 
         ws = [np.zeros(k + 1) for _ in tasks]
         state = evaluate(ws)
+        # Start from the intercept-only fit: at w = 0 every p is 1/2, so the
+        # intercept's gradient gives the label mean.
+        for i, (_, g, _, n) in enumerate(state):
+            mean = 0.5 - (g[0] / n)
+            if 0.0 < mean < 1.0:
+                ws[i][0] = float(np.log(mean / (1.0 - mean)))
+        state = evaluate(ws)
         steps = [np.linalg.lstsq(h, g, rcond=None)[0] for _, g, h, _ in state]
         shrink = [1.0] * m
         done = [False] * m

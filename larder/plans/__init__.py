@@ -11,5 +11,5 @@ from importlib import resources
 
 
 def expected_sql(name: str) -> str:
-    """The reference SQL that states what job ``name`` returns."""
+    """The SQL that states what job ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

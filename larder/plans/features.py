@@ -4,6 +4,8 @@ customer_data table and its checks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from larder.operators import features as feat
 from larder.sources.store import TableStore
 from larder.sources.tables import stored_customers, stored_orders
 
+log = logging.getLogger(__name__)
+
 
 def distinct_customer_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.distinct_customer_amounts(stored_orders(spark, tables_dir))
@@ -51,7 +55,12 @@ def build_and_store_features(spark: SparkSession, customers: DataFrame, orders:
     run = feat.build_customer_features(customers, orders, dedupe_amounts=dedupe_amounts)
     store = store or TableStore.for_session(spark)
     store.write(run.table, "customer_data", schemas.CUSTOMER_DATA)
-    return run, store.read("customer_data")
+    stored = store.read("customer_data")
+    checks = feat.feature_checks(stored).first()
+    log.info("customer_data: fences %s to %s, %d of %d rows removed as outliers, %d customers, "
+             "%d without a counted order, any null: %s", run.fences.lower, run.fences.upper, run.removed,
+             run.rows_before, checks["customers"], checks["zero_order_customers"], checks["has_nulls"])
+    return run, stored
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:

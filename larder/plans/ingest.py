@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder import schemas
 from larder.operators import cleaning
 from larder.operators import features as feat
+from larder.sources.csv import read_export_csv
 from larder.sources.store import TableStore
 from larder.sources.tables import customer_export, order_export, stored_customers, stored_orders
 
@@ -43,6 +44,22 @@ def ingest_order_file(spark: SparkSession, tables_dir: str, store: TableStore |
     return store.read("orders")
 
 
+def ingest_customer_csv_files(spark: SparkSession, csv_path: str, store: TableStore | None = None) -> DataFrame:
+    """Clean customer export CSV files (header with customer_id and name) into the customers table."""
+    store = store or TableStore.for_session(spark)
+    lines = read_export_csv(spark, csv_path, ["customer_id", "name"])
+    store.write(cleaning.ingest_customers(cleaning.typed_customer_rows(lines)), "customers", schemas.CUSTOMERS)
+    return store.read("customers")
+
+
+def ingest_order_csv_files(spark: SparkSession, csv_path: str, store: TableStore | None = None) -> DataFrame:
+    """Clean order export CSV files (header with id, customer_id, total_amount, created_at) into orders."""
+    store = store or TableStore.for_session(spark)
+    lines = read_export_csv(spark, csv_path, ["id", "customer_id", "total_amount", "created_at"])
+    store.write(cleaning.ingest_orders(cleaning.typed_order_rows(lines)), "orders", schemas.ORDERS)
+    return store.read("orders")
+
+
 def ingest_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_report(typed_customer_rows(spark, tables_dir), typed_order_rows(spark, tables_dir))
 

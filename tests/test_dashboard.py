@@ -1,4 +1,4 @@
-"""Dashboard jobs against reference SQL, plus the hand-checked edge cases."""
+"""Dashboard jobs against their expected SQL, plus the hand-checked edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature-table jobs against reference SQL; exact quantiles against NumPy."""
+"""Feature-table jobs against their expected SQL; exact quantiles against NumPy."""
 
 from __future__ import annotations
 

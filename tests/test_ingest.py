@@ -1,4 +1,4 @@
-"""Ingest and audit jobs against reference SQL, plus hand-checked CSV cases."""
+"""Ingest and audit jobs against their expected SQL, plus hand-checked CSV cases."""
 
 from __future__ import annotations
 
