@@ -141,34 +141,64 @@ def revenue_by_customer(df: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(df: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest revenue; ties go to the lower id.
+def customer_revenue(df: DataFrame) -> DataFrame:
+    """Revenue per customer (sum of non-null amounts, 0 if none)."""
+    return df.groupBy("customer_id").agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+
+
+def top_by_revenue(revenue: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows of (customer_id, revenue) with the highest revenue; ties go to the lower id.
 
-    The sort is a top-k (TakeOrderedAndProject) over per-customer sums, so
-    only ``k`` rows per partition travel; the rank is numbered on those rows.
+    A top-k (TakeOrderedAndProject): only ``k`` rows per partition travel,
+    and the rank is numbered on those rows.
     """
-    revenue = df.groupBy("customer_id").agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     best = revenue.orderBy(*order).limit(int(k))
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "customer_id", "revenue")
 
 
+def top_customers(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers of the order rows ``df`` with the highest revenue."""
+    return top_by_revenue(customer_revenue(df), k)
+
+
+def weekly_sums(df: DataFrame, keys=()) -> DataFrame:
+    """Revenue per Monday-to-Sunday week (labelled by its Sunday) and ``keys``; null dates left out."""
+    return (df.where(F.col("order_date").isNotNull())
+            .groupBy(week_ending_sunday("order_date").alias("week_end"), *keys)
+            .agg(F.sum("total_amount").alias("revenue")))
+
+
+def fill_weeks(weekly: DataFrame) -> DataFrame:
+    """Every week from the first to the last week of ``weekly``; empty weeks get revenue 0."""
+    filled = week_calendar(weekly).join(weekly, on="week_end", how="left")
+    return filled.select(
+        "week_end", F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+
+
 def weekly_revenue(df: DataFrame, fill_gaps: bool = True) -> DataFrame:
     """Revenue per Monday-to-Sunday week labelled by its Sunday.
 
     With ``fill_gaps`` every week from the first to the last week of the rows
     appears, empty weeks with revenue 0. Rows with a null date are left out.
     """
-    weekly = (df.where(F.col("order_date").isNotNull())
-              .groupBy(week_ending_sunday("order_date").alias("week_end"))
-              .agg(F.sum("total_amount").alias("revenue")))
+    weekly = weekly_sums(df)
     if fill_gaps:
-        weekly = week_calendar(weekly).join(weekly, on="week_end", how="left")
-    return weekly.select(
-        "week_end",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+        return fill_weeks(weekly)
+    return weekly.select("week_end", F.col("revenue").cast(MONEY_SUM).alias("revenue"))
+
+
+def of_known_customers(df: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Rows of ``df`` whose customer exists (a semi join: rows are never repeated)."""
+    return df.join(customers.select(key), on=key, how="left_semi").select(*df.columns)
+
+
+def default_view_filter(df: DataFrame) -> DataFrame:
+    """Order rows the dashboard's default filters keep: a date and an amount of at least 0."""
+    return df.where(F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
+                    & (F.col("total_amount") >= 0))
 
 
 def default_view(joined: DataFrame) -> DataFrame:

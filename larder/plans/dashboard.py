@@ -106,8 +106,15 @@ def join_orders_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue and order count per customer over all joined orders."""
-    return reporting.revenue_by_customer(joined_orders(spark, tables_dir))
+    """Revenue and order count per customer over all joined orders.
+
+    Customer ids are unique in the customers table, so orders are summed per
+    customer first and only then matched to existing customers: the join
+    sees one row per customer, and the busiest customer's orders are combined
+    map-side instead of meeting in one join task.
+    """
+    per_customer = reporting.revenue_by_customer(stored_orders(spark, tables_dir))
+    return reporting.of_known_customers(per_customer, stored_customers(spark, tables_dir))
 
 
 def all_time_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +123,19 @@ def all_time_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_customers_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.top_customers(all_time_view(spark, tables_dir), 10)
+    """Top ten customers of the default view, summed per customer before matching customers."""
+    revenue = reporting.customer_revenue(reporting.default_view_filter(stored_orders(spark, tables_dir)))
+    known = reporting.of_known_customers(revenue, stored_customers(spark, tables_dir))
+    return reporting.top_by_revenue(known, 10)
 
 
 def weekly_revenue_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.weekly_revenue(all_time_view(spark, tables_dir), fill_gaps=True)
+    """Weekly revenue of the default view, summed per customer and week before matching customers."""
+    partial = reporting.weekly_sums(reporting.default_view_filter(stored_orders(spark, tables_dir)),
+                                    keys=["customer_id"])
+    known = reporting.of_known_customers(partial, stored_customers(spark, tables_dir))
+    weekly = known.groupBy("week_end").agg(F.sum("revenue").alias("revenue"))
+    return reporting.fill_weeks(weekly)
 
 
 def summary_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
