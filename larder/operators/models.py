@@ -121,8 +121,8 @@ def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEA
     Each model minimises sum(log-loss) + |w|^2 / (2C) over its own rows, with
     an unpenalised intercept, on raw features - exactly, by Newton's method.
 
-    Every row is paired with the ids of the models it trains (``explode``),
-    and each Newton iteration is one pass: join the current weights (a table
+    Every row is paired with the ids of the models it trains (``explode``,
+    inside the pass), and each Newton iteration is one pass: join the current weights (a table
     with one row per model, broadcast), then group by model id to sum the
     loss, gradient and Hessian (combined map-side). The plan is the same in
     every iteration - only the small weights table changes - so its
@@ -142,11 +142,15 @@ def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEA
     scale = np.array([1.0] + [stats[f"s{j}"] or 1.0 for j in range(k)])
     scale[scale == 0] = 1.0
     ids = F.array(*[F.when(F.coalesce(t.rows, F.lit(False)), F.lit(i)) for i, t in enumerate(tasks)])
-    pairs = df.select(
-        F.explode(F.filter(ids, lambda v: v.isNotNull())).alias("task"),
+    # One compact row per input row (its model ids as an array) is kept; the
+    # explode to (model, row) pairs happens inside each iteration's
+    # aggregation stage, so the pairs are never materialised.
+    compact = df.select(
+        F.filter(ids, lambda v: v.isNotNull()).alias("tasks"),
         F.col("label").cast("double").alias("y"),
         *[(F.col(name).cast("double") / F.lit(float(scale[j + 1]))).alias(f"x{j + 1}")
           for j, name in enumerate(cols)]).persist()
+    pairs = compact.select(F.explode("tasks").alias("task"), "y", *[f"x{j + 1}" for j in range(k)])
     try:
         xc = [F.lit(1.0)] + [F.col(f"x{a}") for a in range(1, k + 1)]
         weight_schema = "task int, " + ", ".join(f"w{a} double" for a in range(k + 1))
@@ -211,7 +215,7 @@ def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEA
                                        state[i][3], t.c)
         return fits
     finally:
-        pairs.unpersist()
+        compact.unpersist()
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, feature_cols=FEATURES) -> LogisticFit:
