@@ -63,10 +63,16 @@ def sign_rule_predicate(negative_seen: bool, null_amounts: str = "auto", column:
     return F.lit(True)
 
 
-def apply_sign_rule(df: DataFrame, null_amounts: str = "auto", column: str = "total_amount") -> DataFrame:
-    """Drop negative amounts, and null ones too when any negative exists."""
-    negative = has_negative(df, column) if null_amounts == "auto" else True
-    return df.where(sign_rule_predicate(negative, null_amounts, column))
+def apply_sign_rule(df: DataFrame, null_amounts: str = "auto", column: str = "total_amount",
+                    negative_seen: bool | None = None) -> DataFrame:
+    """Drop negative amounts, and null ones too when any negative exists.
+
+    ``negative_seen`` passes an already known answer to "is any amount
+    negative?"; otherwise it is found with one early-stopping scan.
+    """
+    if negative_seen is None:
+        negative_seen = has_negative(df, column) if null_amounts == "auto" else True
+    return df.where(sign_rule_predicate(negative_seen, null_amounts, column))
 
 
 def drop_missing_customer(df: DataFrame) -> DataFrame:
@@ -87,9 +93,10 @@ def keep_first_per_key(df: DataFrame, key: str, order=FILE_ORDER) -> DataFrame:
         *[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in df.columns])
 
 
-def ingest_orders(typed: DataFrame, null_amounts: str = "auto", keep_source: bool = False) -> DataFrame:
+def ingest_orders(typed: DataFrame, null_amounts: str = "auto", keep_source: bool = False,
+                  negative_seen: bool | None = None) -> DataFrame:
     """The orders table from typed order lines: sign rule, missing customer, first per id, date."""
-    signed = apply_sign_rule(typed, null_amounts)
+    signed = apply_sign_rule(typed, null_amounts, negative_seen=negative_seen)
     first = keep_first_per_key(drop_missing_customer(signed), "order_id")
     cols = [F.col("order_id"), F.col("total_amount"), F.to_date("created_at").alias("order_date"),
             F.col("customer_id")]
@@ -119,7 +126,7 @@ def cleaning_report(typed_customers: DataFrame, typed_orders: DataFrame,
 
     negative = has_negative(typed_orders) if null_amounts == "auto" else True
     sign_drop = ~sign_rule_predicate(negative, null_amounts)
-    orders = tagged(typed_orders, ingest_orders(typed_orders, null_amounts, keep_source=True), "orders",
+    orders = tagged(typed_orders, ingest_orders(typed_orders, null_amounts, True, negative), "orders",
                     [("negative_or_null_amount", sign_drop),
                      ("missing_customer_id", F.col("customer_id").isNull())])
     customers = tagged(typed_customers, ingest_customers(typed_customers, keep_source=True), "customers",
