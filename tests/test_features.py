@@ -77,3 +77,12 @@ def test_store_keeps_previous_version_readable(spark, scratch_dir):
     store.write(spark.range(5), "t")
     assert store.read("t").count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_staged_version_is_invisible_until_committed(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.write(spark.range(2), "t")
+    staged = store.stage(spark.range(7), "t")
+    assert store.read("t").count() == 2
+    store.commit(staged)
+    assert store.read("t").count() == 7
