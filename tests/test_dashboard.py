@@ -106,3 +106,12 @@ def test_dashboard_datasets_agree(spark, mid_dir):
     rows = df.where("dataset = 'filtered_orders'").agg(F.sum("value")).first()[0]
     assert total == weekly == rows
     assert df.where("dataset = 'top_customers'").count() <= 10
+
+
+def test_filter_bounds_on_no_matching_rows(spark):
+    d = dt.date
+    rows = [(1, Decimal("5"), d(2022, 5, 1), 1, "a"), (2, None, None, 2, "b")]
+    got = reporting.filter_bounds(_orders(spark, rows), d(2023, 1, 1), d(2023, 12, 31), 1000).first()
+    assert (got.min_date, got.max_date, got.max_amount, got.max_orders) == (d(2022, 5, 1), d(2022, 5, 1), 0, 0)
+    inside = reporting.filter_bounds(_orders(spark, rows), d(2022, 1, 1), d(2022, 12, 31), 1).first()
+    assert (inside.max_amount, inside.max_orders) == (5, 1)

@@ -141,3 +141,12 @@ def test_upsert_rerun_changes_nothing(spark, mid_dir, scratch_dir):
     first = sorted(repr(tuple(r)) for r in ingest.upsert_orders_from_file(spark, mid_dir, store).collect())
     second = sorted(repr(tuple(r)) for r in ingest.upsert_orders_from_file(spark, mid_dir, store).collect())
     assert first == second
+
+
+def test_order_csv_files_job(spark, scratch_dir):
+    folder = _write(os.path.join(scratch_dir, "order_files"), "order.csv", ORDERS_CSV)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    got = sorted(r.order_id for r in ingest.ingest_order_csv_files(spark, folder, store).collect())
+    assert got == [10, 11, 12, 13, 16, 17]
+    assert [f.dataType.simpleString() for f in store.read("orders").schema.fields] == [
+        "bigint", "decimal(18,2)", "date", "bigint"]
