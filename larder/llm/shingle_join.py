@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.gram_counts import hashed_counts
+from larder.llm.joins import counted_ids
 from larder.llm.text_arrays import mix, shingle_hashes, text_slices, word_hashes
 
 ORDER_BITS = 18
@@ -131,7 +132,7 @@ def _verified(documents: DataFrame, pairs: DataFrame, percent: int, words: int)
     """The pairs whose whole shingle sets are similar enough."""
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.join(wanted, "doc_id", "left_semi")
+    sets = (documents.join(counted_ids(wanted), "doc_id", "left_semi")
             .mapInArrow(_set_reader(words, percent, None), "doc_id long, n int, set_key long, grams array<long>")
             .select("doc_id", "grams").checkpoint())
     a, b = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
