@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from larder.llm.text_arrays import mix
 
 SPACE = "▁"
-MEMORY_WORDS = 800_000
+MEMORY_WORDS = 500_000
 LONGEST_REMEMBERED = 64
 SIDE_BY_SIDE = 4_096
 ROWS_CHARS = 1 << 20

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 WORD_SHINGLE_SEED = 20_240_817
 
 _SPACE = np.zeros(256, bool)
