@@ -10,10 +10,12 @@ wanted similarity matter, so the product is cut down without losing any:
 * A pair is dropped when its sizes, or its overlap so far plus what remains of the
   shorter document, cannot reach the similarity.
 
-The product runs in two blocks. The first multiplies only the first and the last
-document of each n-gram with the others, which already ties large groups of near
-copies together; the second takes the pairs that are not connected yet. What stays is
-checked on the whole sets.
+The product runs in blocks. The first multiplies only the first and the last
+document of each n-gram with the others, which already ties most of a large group of near
+copies together; the second multiplies what was left out of the groups with a few more documents of each
+n-gram; the last takes all pairs that are not connected yet. What stays is checked on the whole
+sets, after a look at small min-hash sketches, which a pair of the wanted similarity passes but for a chance
+of less than one in a billion.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from larder.llm.joins import counted_ids
 from larder.llm.text_arrays import mix, shingle_hashes, text_slices, word_hashes
 
 ORDER_BITS = 18
+SKETCH_SLOTS = 64
+SKETCH_SHARE = 0.4
+MORE_PIVOTS = 6
+_SET_TYPE = "doc_id long, n int, set_key long, grams array<long>, sketch array<int>"
 
 
 def shingle_groups(documents: DataFrame, percent: int = 90, words: int = 3) -> DataFrame:
@@ -43,11 +49,11 @@ def shingle_groups(documents: DataFrame, percent: int = 90, words: int = 3) -> D
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     frequency = hashed_counts(documents.select("text"), 1 << ORDER_BITS, lambda batch: _slots(batch, words))
-    rare = documents.mapInArrow(_set_reader(words, percent, frequency),
-                                "doc_id long, n int, set_key long, grams array<long>").checkpoint()
+    rare = documents.mapInArrow(_set_reader(words, percent, frequency), _SET_TYPE).checkpoint()
     sets = (rare.where("n > 0 and doc_id is not null").groupBy("set_key", "n")
-            .agg(F.min("doc_id").alias("id"), F.min_by("grams", "doc_id").alias("grams")).checkpoint())
-    links = _links(documents, _shared_incidence(sets), percent, words)
+            .agg(F.min("doc_id").alias("id"), F.min_by("grams", "doc_id").alias("grams"),
+                 F.min_by("sketch", "doc_id").alias("sketch")).checkpoint())
+    links = _links(documents, sets, percent, words)
     component = connected_components(links)
     named = (sets.select("set_key", "n", "id").join(component, F.col("id") == F.col("node"), "left")
              .select("set_key", "n", F.coalesce("component", "id").alias("component_id")))
@@ -73,25 +79,34 @@ def _set_reader(words: int, percent: int, frequency: np.ndarray | None):
             ids = batch.column("doc_id")
             for part in text_slices(batch.column("text")):
                 hashes, first = word_hashes(part)
-                sizes, keys, kept = [], [], []
+                sizes, keys, kept, sketches = [], [], [], []
                 for row in range(len(part.starts)):
                     grams = np.unique(shingle_hashes(hashes[first[row]:first[row + 1]], words))
                     sizes.append(len(grams))
                     keys.append(mix(grams).sum(dtype=np.uint64))
+                    sketches.append(_sketch(grams))
                     if frequency is not None and len(grams):
                         count = len(grams) + 1 + (-len(grams) * percent) // 100
                         grams = grams[np.argsort(frequency[_slot(grams)], kind="stable")[:count]]
                     kept.append(grams)
-                offsets = np.concatenate([[0], np.cumsum([len(grams) for grams in kept])])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(part.first, len(sizes)), pa.array(sizes, pa.int32()),
-                     pa.array(np.array(keys, np.uint64).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                              pa.array(np.concatenate(kept).view(np.int64)))],
-                    ["doc_id", "n", "set_key", "grams"])
+                     pa.array(np.array(keys, np.uint64).view(np.int64)), _lists(kept, np.int64), _lists(sketches, np.int32)],
+                    ["doc_id", "n", "set_key", "grams", "sketch"])
     return read
 
 
+def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(own) for own in arrays])])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays).view(kind)))
+
+
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For each slot that has n-grams its number and some bits of the smallest; ``grams`` are sorted."""
+    slots, smallest = np.unique(grams % np.uint64(SKETCH_SLOTS), return_index=True)
+    return ((slots << np.uint64(20)) + (grams[smallest] >> np.uint64(6)) % np.uint64(1 << 20)).astype(np.uint32)
+
+
 def _shared_incidence(sets: DataFrame) -> DataFrame:
     """The matrix's entries in columns that several documents share, with each column's first and last document."""
     entries = sets.select("id", "n", F.posexplode("grams").alias("place", "gram"))
@@ -100,41 +115,63 @@ def _shared_incidence(sets: DataFrame) -> DataFrame:
     return entries.join(columns, "gram").checkpoint()
 
 
-def _links(documents: DataFrame, entries: DataFrame, percent: int, words: int) -> DataFrame:
-    sizes = entries.select("id", "n").distinct()
-    ends = F.explode(F.array_distinct(F.array("first_id", "last_id")))
-    near = (entries.select("id", "n", ends.alias("end_id")).where("id <> end_id")
-            .groupBy(F.least("id", "end_id").alias("a"), F.greatest("id", "end_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
-            .where(F.col("shared") * 300 >= F.col("n") * (100 - percent)))
-    links = _verified(documents, near.select("a", "b"), percent, words)
+def _links(documents: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
+    sketches = sets.select("id", "sketch")
+    entries = _shared_incidence(sets)
 
-    component = connected_components(links)
-    entries = (entries.join(component, F.col("id") == F.col("node"), "left")
-               .select("gram", "id", "n", "place", F.coalesce("component", "id").alias("part")).checkpoint())
-    main = (entries.groupBy("gram").agg(F.min("part").alias("main"), F.max("part").alias("other"))
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(documents, sketches, pairs, percent, words)
+
+    ends = F.explode(F.array_distinct(F.array("first_id", "last_id")))
+    links = verified(_pivot_pairs(entries.select("id", "n", ends.alias("pivot")), percent))
+
+    parts = _with_parts(entries, links)
+    grams = parts.groupBy("gram").agg(
+        F.min("part").alias("main"), F.max("part").alias("other"),
+        F.array(*(F.min_by("id", F.xxhash64("id", F.lit(seed))) for seed in range(MORE_PIVOTS))).alias("pivots")).where("main < other")
+    left_out = parts.join(grams, "gram").where("part <> main")
+    links = links.union(verified(_pivot_pairs(
+        left_out.select("id", "n", F.explode(F.array_distinct("pivots")).alias("pivot")), percent))).checkpoint()
+
+    parts = _with_parts(entries, links)
+    main = (parts.groupBy("gram").agg(F.min("part").alias("main"), F.max("part").alias("other"))
             .where("main < other").select("gram", "main"))
-    entries = entries.join(main, "gram")
-    left, right = entries.where("part <> main").alias("l"), entries.alias("r")
-    open_pairs = (left.join(right, "gram")
+    parts = parts.join(main, "gram")
+    open_pairs = (parts.where("part <> main").alias("l").join(parts.alias("r"), "gram")
                   .where("l.part <> r.part and (r.part = r.main or l.id < r.id)")
                   .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-                  .groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-                  .agg(F.count("*").alias("shared"), F.max("l.n").alias("n_a"), F.max("r.n").alias("n_b"),
-                       F.max("l.place").alias("place_a"), F.max("r.place").alias("place_b"))
-                  .where((F.col("shared") + F.least(F.expr("n_a - place_a - 1"), F.expr("n_b - place_b - 1")))
-                         * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+                  .groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+                  .agg((F.count("*") + F.min(F.least(F.expr("l.n - l.place"), F.expr("r.n - r.place"))) - 1).alias("most"),
+                       F.max(F.expr("l.n + r.n")).alias("sizes"))
+                  .where(F.col("most") * (100 + percent) >= F.col("sizes") * percent)
                   .select("a", "b"))
-    return links.union(_verified(documents, open_pairs, percent, words))
+    return links.union(verified(open_pairs))
+
+
+def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a document and a pivot of its n-grams that share a third or more of the rare n-grams."""
+    return (entries.where("id <> pivot")
+            .groupBy(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+            .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
+            .where(F.col("shared") * 300 >= F.col("n") * (100 - percent)).select("a", "b"))
+
+
+def _with_parts(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The matrix's entries with the component that each document belongs to so far."""
+    component = connected_components(links)
+    return (entries.join(component, F.col("id") == F.col("node"), "left")
+            .select("gram", "id", "n", "place", F.coalesce("component", "id").alias("part")).checkpoint())
 
 
-def _verified(documents: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
+def _verified(documents: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
+    common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    pairs = (pairs.distinct().join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+             .where(common >= SKETCH_SHARE * F.least(F.size("sketch_a"), F.size("sketch_b")))
+             .select("a", "b").checkpoint())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = (documents.join(counted_ids(wanted), "doc_id", "left_semi")
-            .mapInArrow(_set_reader(words, percent, None), "doc_id long, n int, set_key long, grams array<long>")
-            .select("doc_id", "grams").checkpoint())
+            .mapInArrow(_set_reader(words, percent, None), _SET_TYPE).select("doc_id", "grams").checkpoint())
     a, b = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - overlap
