@@ -76,15 +76,17 @@ def pattern_spans(text: str) -> list[Span]:
 def labelled_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Windows of character codes and tags around the spans of ``texts``.
 
-    To teach what patterns miss, half of the windows put a second span right behind the first, and some
+    To teach what patterns miss, half of the windows put a second span, often of the same kind, right behind the first, and some
     phone numbers lose their plus sign.
     """
     random = np.random.default_rng(seed)
     spans = [(text, span) for text in texts for span in pattern_spans(text)]
+    by_kind = {kind: [found for found in spans if found[1][2] == kind] for kind in KINDS}
     codes, tags = [], []
     for _ in range(TRAINING_WINDOWS if spans else 0):
         text, (start, end, kind) = spans[random.integers(len(spans))]
-        other_text, (other_start, other_end, other_kind) = spans[random.integers(len(spans))]
+        second = by_kind[kind] if random.random() < 0.5 else spans
+        other_text, (other_start, other_end, other_kind) = second[random.integers(len(second))]
         before = text[max(0, start - int(random.integers(0, 70))):start]
         parts = [(before, None), (text[start:end], kind)]
         if random.random() < 0.5:
@@ -133,11 +135,21 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
             for text, own, part in zip(texts, starts, parts, strict=True)]
 
 
+def _pieces(text: str, span: Span) -> list[Span]:
+    start, end, kind = span
+    if _valid(kind, text[start:end]):
+        return [span]
+    return [(start + m.start(), start + m.end(), kind) for m in re.finditer(r"[^ ]+", text[start:end])]
+
+
 def combined_spans(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    """The pattern spans and those tagged spans that are valid and touch none of them."""
+    """The pattern spans and those tagged spans that are valid and touch none of them.
+
+    Where the tagger took several numbers for one, those between its spaces count.
+    """
     taken = sorted((start, end) for start, end, _ in base)
     added = []
-    for start, end, kind in tagged:
+    for start, end, kind in (piece for span in tagged for piece in _pieces(text, span)):
         if _valid(kind, text[start:end]) and not any(a < end and start < b for a, b in taken):
             added.append((start, end, kind))
     return sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))
