@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 # Text that means "no value" in the exports, as the ingest job recognises it.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{0,2})?$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, unlike $, does not accept a line feed at the end.
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{0,2}0*)?\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -44,17 +45,18 @@ def parse_integer_text(c, what: str = "integer") -> Column:
     """Integer text, or decimal text with a zero fraction ('1234.0' is 1234)."""
     s = nullify_missing(c)
     return (F.when(s.isNull(), F.lit(None).cast("bigint"))
-            .when(s.rlike(INTEGER_TEXT), F.regexp_extract(s, r"^([+-]?[0-9]+)", 1).cast("bigint"))
+            .when(s.rlike(INTEGER_TEXT), 
+                  F.coalesce(F.regexp_extract(s, r"^([+-]?[0-9]+)", 1).try_cast("bigint"), _fail(what, s).cast("bigint")))
             .otherwise(_fail(what, s).cast("bigint")))
 
 
 def parse_decimal_text(c, precision: int = 18, scale: int = 2, what: str = "amount") -> Column:
-    """Decimal text with at most ``scale`` fraction digits, kept exactly."""
+    """Decimal text with at most ``scale`` fraction digits besides zeros at the end, kept exactly."""
     s = nullify_missing(c)
-    pattern = DECIMAL_TEXT if scale == 2 else rf"^[+-]?[0-9]+(\.[0-9]{{0,{scale}}})?$"
+    pattern = DECIMAL_TEXT if scale == 2 else rf"^[+-]?[0-9]+(\.[0-9]{{0,{scale}}}0*)?\z"
     dtype = f"decimal({precision},{scale})"
     return (F.when(s.isNull(), F.lit(None).cast(dtype))
-            .when(s.rlike(pattern), s.cast(dtype))
+            .when(s.rlike(pattern), F.coalesce(s.try_cast(dtype), _fail(what, s).cast(dtype)))
             .otherwise(_fail(what, s).cast(dtype)))
 
 

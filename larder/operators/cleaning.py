@@ -45,8 +45,13 @@ def typed_customer_rows(export: DataFrame) -> DataFrame:
 
 
 def has_negative(df: DataFrame, column: str = "total_amount") -> bool:
-    """Whether any value is negative; stops at the first one found."""
-    return len(df.where(F.col(column) < 0).select(column).limit(1).collect()) > 0
+    """Whether any value is negative.
+
+    Reads every value of every column, so that a value that does not parse fails the job here, before anything
+    is written, even on a line that a later rule would drop.
+    """
+    found = df.agg(F.max(F.col(column) < 0).alias("_negative"), *(F.count(F.col(c)).alias(c) for c in df.columns)).first()
+    return bool(found["_negative"])
 
 
 def sign_rule_predicate(negative_seen: bool, null_amounts: str = "auto", column: str = "total_amount"):

@@ -1,7 +1,7 @@
 """Reading raw CSV export files as text lines with their file name and line number.
 
-Every value is read as text and columns are picked by header name, so a file
-whose columns come in another order still binds correctly; typing happens
+Every value is read as text and columns are picked by header name. All files read
+together must have the same header; one with other columns, or the same in another order, fails the job; typing happens
 later (``larder.operators.cleaning``). Quoted fields may hold commas, doubled
 quotes and newlines, so files are read whole (``multiLine``): one export file
 is one task, and many files spread over the cluster.
@@ -21,7 +21,7 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
     missing from a file's header is an error.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("mode", "FAILFAST").csv(path))
+           .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"columns not in the export header: {', '.join(missing)}")
@@ -33,9 +33,3 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
     # number them per file. The window is per file, never global.
     line = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")) + F.lit(1)
     return with_pos.select("src_file", line.cast("bigint").alias("src_line"), *columns)
-
-
-def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write text columns as headed CSV files (quotes doubled, empty text quoted)."""
-    (df.write.option("header", True).option("escape", '"').option("quoteAll", False)
-     .mode("errorifexists").csv(path))

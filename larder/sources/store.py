@@ -1,6 +1,6 @@
 """A folder of versioned tables with an atomic switch between versions.
 
-Each write of a table goes to a new folder, ``<root>/<table>/v=<version>``.
+Each write of a table goes to a new folder, ``<root>/<table>/v=<id>``.
 Only after the data is fully written does a one-line commit record naming
 that folder appear under ``<root>/<table>/_commits/<version>``. Readers open
 the newest committed version, so they see the old table or the new one,
@@ -33,17 +33,17 @@ class TableStore:
     def _commits(self, table: str) -> str:
         return f"{self.root}/{table}/_commits"
 
-    def stage(self, df: DataFrame, table: str, schema=None) -> tuple[str, str, str]:
+    def stage(self, df: DataFrame, table: str, schema=None) -> tuple[str, str]:
         """Write ``df`` as a new, not yet current, version of ``table``."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.root}/{table}/v={version}"
+        location = f"{self.root}/{table}/v={uuid.uuid4().hex}"
         out = conform(df, schema) if schema is not None else df
         out.write.mode("errorifexists").parquet(location)
-        return table, version, location
+        return table, location
 
-    def commit(self, staged: tuple[str, str, str]) -> str:
-        """Make a staged version current by writing its commit record."""
-        table, version, location = staged
+    def commit(self, staged: tuple[str, str]) -> str:
+        """Make a staged version current by writing its commit record; the last commit wins, whenever its writing began."""
+        table, location = staged
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         record = self.spark.createDataFrame([(version, location)], "version string, location string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self._commits(table)}/{version}")
         return location

@@ -12,10 +12,9 @@ rows go to a Parquet file sink, whose log together with the checkpoint makes
 every file count exactly once across stops and restarts.
 
 Weekly revenue (``start_weekly_revenue``): the kept rows are read back as a
-stream and summed per Monday-to-Sunday week (a 7-day event-time window
-starting on Mondays). The watermark trails the newest order by the allowed
-lateness plus a week, so lines up to ``late_days`` late still count in the
-week the order was placed. Updated weeks are appended per micro-batch to a
+stream and summed per Monday-to-Sunday week. The state is one row per week, so it
+is kept for good: a line counts in the week the order was placed however late it
+comes, and whatever later dates came before it. Updated weeks are appended per micro-batch to a
 changelog; a reader takes each week's latest value.
 """
 
@@ -37,6 +36,8 @@ EXPORT_SCHEMA = ("src_line bigint, id string, customer_id string, total_amount s
 KEPT_SCHEMA = ("order_id bigint, total_amount decimal(18,2), order_date date, customer_id bigint, "
                "src_file string, src_line bigint")
 KEPT_STATE_SCHEMA = "kept boolean"
+# Restored or copied files keep old modification times and must still be read.
+ANY_AGE = "36500d"
 
 
 def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 50) -> DataFrame:
@@ -47,6 +48,7 @@ def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     """
     return (spark.readStream.schema(EXPORT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
+            .option("maxFileAge", ANY_AGE)
             .parquet(landing_dir))
 
 
@@ -91,15 +93,11 @@ def read_orders(spark: SparkSession, orders_dir: str) -> DataFrame:
         "order_id", "total_amount", "order_date", "customer_id")
 
 
-def weekly_totals(kept: DataFrame, late_days: int = 62) -> DataFrame:
-    """Streaming revenue and orders per Monday-to-Sunday week of order_date."""
-    dated = (kept.where(F.col("order_date").isNotNull())
-             .withColumn("_ts", F.col("order_date").cast("timestamp"))
-             .withWatermark("_ts", f"{late_days + 8} days"))
-    # Seven-day windows counted from the epoch (a Thursday) shifted by four days start on Mondays.
-    week = F.window("_ts", "7 days", "7 days", "4 days")
-    return dated.groupBy(week.alias("w")).agg(F.sum("total_amount").alias("revenue"),
-                                            F.count(F.lit(1)).alias("orders"))
+def weekly_totals(kept: DataFrame) -> DataFrame:
+    """Revenue and orders per Monday-to-Sunday week of order_date, for streams and batches."""
+    return (kept.where(F.col("order_date").isNotNull())
+            .groupBy(week_ending_sunday("order_date").alias("week_end"))
+            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
 
 
 class WeeklyChangelog:
@@ -123,7 +121,7 @@ class WeeklyChangelog:
             return
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.root}/data/{attempt}"
-        out = updates.select(F.to_date(F.date_sub(F.col("w.end"), 1)).alias("week_end"),
+        out = updates.select(F.col("week_end"),
                              F.col("revenue").cast(MONEY_SUM).alias("revenue"),
                              F.col("orders").cast("bigint").alias("orders"),
                              F.lit(batch_id).cast("bigint").alias("batch"))
@@ -151,18 +149,11 @@ class WeeklyChangelog:
 
 
 def start_weekly_revenue(spark: SparkSession, orders_dir: str, weekly_dir: str, checkpoint_dir: str,
-                         late_days: int = 62, available_now: bool = True):
+                         available_now: bool = True):
     """Start the weekly-revenue stream over the kept rows in ``orders_dir``."""
-    kept = spark.readStream.schema(KEPT_SCHEMA).parquet(orders_dir)
+    kept = spark.readStream.schema(KEPT_SCHEMA).option("maxFileAge", ANY_AGE).parquet(orders_dir)
     sink = WeeklyChangelog(spark, weekly_dir)
-    writer = (weekly_totals(kept, late_days).writeStream.outputMode("update")
+    writer = (weekly_totals(kept).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(sink.write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def weekly_revenue_from_batch(orders: DataFrame) -> DataFrame:
-    """The same weekly totals computed in one batch, for checking the stream."""
-    return (orders.where(F.col("order_date").isNotNull())
-            .groupBy(week_ending_sunday("order_date").alias("week_end"))
-            .agg(F.sum("total_amount").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders")))
