@@ -17,7 +17,7 @@ PADDING = 0
 FORBIDDEN = -1e4
 
 _MARKS = " \t\n@.+-_()%:;,/=\"'[]{}<>|#&*$!?"
-_CODES = np.full(129, 6, np.int64)
+_CODES = np.full(129, 6, np.uint8)
 _CODES[[*range(97, 123)]], _CODES[[*range(65, 91)]], _CODES[[*range(48, 58)]], _CODES[128] = 1, 2, 3, 4
 for _i, _mark in enumerate(_MARKS):
     _CODES[ord(_mark)] = 7 + _i
@@ -92,7 +92,7 @@ class CharTagger:
             options = best[:, :, None] + self.weights[6]
             back[t] = options.argmax(axis=1)
             best = np.take_along_axis(options, back[t][:, None].astype(np.int64), 1)[:, 0] + scores[t]
-        tags = np.empty(codes.shape, np.int64)
+        tags = np.empty(codes.shape, np.int8)
         tags[:, -1] = best.argmax(axis=1)
         for t in range(len(scores) - 1, 0, -1):
             tags[:, t - 1] = np.take_along_axis(back[t], tags[:, t, None], 1)[:, 0]
@@ -159,7 +159,7 @@ def window_starts(length: int, wanted: np.ndarray) -> np.ndarray:
 
 
 def cut_windows(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([codes, np.full(WINDOW, PADDING)])
+    padded = np.pad(codes, (0, WINDOW), constant_values=PADDING)
     return padded[starts[:, None] + np.arange(WINDOW)]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_TEXTS = 1_500
 TRAINING_WINDOWS = 3_000
 DECODED_AT_ONCE = 1_000
+TAGGED_CHARACTERS = 200_000
 
 _EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -124,7 +126,7 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
     codes, starts = [], []
     for text in texts:
         wanted = np.array([m.start() for m in _CLUE.finditer(text)], np.int64)
-        own = char_tagger.character_codes(text) if len(wanted) else np.zeros(0, np.int64)
+        own = char_tagger.character_codes(text) if len(wanted) else np.zeros(0, np.uint8)
         starts.append(char_tagger.window_starts(len(text), wanted))
         codes.append(char_tagger.cut_windows(own, starts[-1]))
     codes = np.concatenate(codes)
@@ -160,14 +162,17 @@ def _written(spans: list[Span]) -> str:
 
 
 def _found(texts: list[str | None], tagger: CharTagger | None) -> list[tuple[list[Span], list[Span]]]:
-    """Pattern spans and all spans of each text."""
+    """Pattern spans and all spans of each text; the tagger gets texts of about TAGGED_CHARACTERS at once."""
     results: list[tuple[list[Span], list[Span]]] = [([], [])] * len(texts)
     rows = [i for i, text in enumerate(texts) if text and _CLUE.search(text)]
-    some = [texts[i] for i in rows]
-    tagged = tagged_spans(some, tagger) if tagger and some else [[]] * len(some)
-    for i, text, extra in zip(rows, some, tagged, strict=True):
-        base = pattern_spans(text)
-        results[i] = base, combined_spans(text, base, extra)
+    sizes = accumulate(len(texts[i]) for i in rows)
+    for _, group in groupby(zip(rows, sizes, strict=True), key=lambda row: row[1] // TAGGED_CHARACTERS):
+        own = [i for i, _ in group]
+        some = [texts[i] for i in own]
+        tagged = tagged_spans(some, tagger) if tagger else [[]] * len(some)
+        for i, text, extra in zip(own, some, tagged, strict=True):
+            base = pattern_spans(text)
+            results[i] = base, combined_spans(text, base, extra)
     return results
 
 
