@@ -166,14 +166,19 @@ def _with_parts(entries: DataFrame, links: DataFrame) -> DataFrame:
 def _verified(documents: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     common = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    pairs = (pairs.distinct().join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+    pairs = pairs.distinct().checkpoint()
+    sketches = sketches.join(counted_ids(_members(pairs)), F.col("id") == F.col("doc_id"), "left_semi")
+    pairs = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
              .where(common >= SKETCH_SHARE * F.least(F.size("sketch_a"), F.size("sketch_b")))
              .select("a", "b").checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.join(counted_ids(wanted), "doc_id", "left_semi")
+    sets = (documents.join(counted_ids(_members(pairs)), "doc_id", "left_semi")
             .mapInArrow(_set_reader(words, percent, None), _SET_TYPE).select("doc_id", "grams").checkpoint())
     a, b = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - overlap
     return (pairs.join(a, "a").join(b, "b").where(overlap * 100 >= union * percent)
             .select("a", "b").checkpoint())
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
