@@ -29,7 +29,7 @@ def nonpositive_amounts(orders: DataFrame) -> DataFrame:
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str = "customer_id") -> DataFrame:
     """Child rows whose non-null key has no parent row."""
     return (child.where(F.col(key).isNotNull())
-            .join(parent.select(key).distinct(), on=key, how="left_anti")
+            .join(parent.select(key), on=key, how="left_anti")
             .select(*child.columns))
 
 

@@ -19,11 +19,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = ("total_orders", "total_revenue")
 MIN_TRAINING_ROWS = 100
+HASH_RANGE = 1 << 20
+ROWS_PER_PARTITION = 1_000_000
 
 
 def require_rows(df: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -63,8 +65,19 @@ def assign_split(df: DataFrame, seed: int = 42, key: str = "customer_id",
 
 def assign_fold(df: DataFrame, folds: int = 5, salt: str = "fold", key: str = "customer_id",
                 column: str = "fold") -> DataFrame:
-    """Adds a fold number 0..folds-1 from a salted hash; each label spreads evenly over folds."""
-    return df.withColumn(column, (hash_unit(F.col(key), salt) % folds).cast("int"))
+    """Adds a fold number 0..folds-1; the folds' counts of each label differ by at most one.
+
+    The rows of a label are dealt out in turn in the order of a salted hash of the key. They are numbered within
+    ranges of the hash, after a count of the ranges before, so that no task sorts a whole label.
+    """
+    rows = df.withColumn("_hash", hash_unit(F.col(key), salt)).withColumn("_range", F.expr(f"_hash div {HASH_RANGE}"))
+    before = Window.partitionBy("label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("label", "_range").count()
+              .select("label", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("label", "_range").orderBy("_hash", key)) - 1
+    return (rows.withColumn("_place", place).join(F.broadcast(starts), ["label", "_range"])
+            .withColumn(column, ((F.col("_start") + F.col("_place")) % folds).cast("int"))
+            .select(*df.columns, column))
 
 
 def subset_rank(key: Column, salt: str = "subset") -> Column:
@@ -244,8 +257,18 @@ def random_forest(num_trees: int = 100, max_depth: int = 30, min_leaf: int = 1,
                                   seed=seed, maxBins=max_bins)
 
 
+def in_fixed_order(df: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The same rows in partitions and an order that depend only on the keys and the number of rows.
+
+    A forest draws its bootstrap samples by partition and position.
+    """
+    partitions = max(8, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def fit_forest(train: DataFrame, feature_cols=FEATURES, **params):
-    return random_forest(**params).fit(_assembled(train, feature_cols))
+    """Fit a forest; the same rows and seed give the same trees however ``train`` is partitioned."""
+    return random_forest(**params).fit(_assembled(in_fixed_order(train), feature_cols))
 
 
 def predict_forest(model, df: DataFrame, feature_cols=FEATURES) -> DataFrame:

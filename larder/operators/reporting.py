@@ -85,6 +85,13 @@ def orders_per_customer(df: DataFrame) -> DataFrame:
     return df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def filter_spent(df: DataFrame, start_date=None, end_date=None, min_amount=None) -> DataFrame:
+    """Rows in the date range with an amount of at least ``min_amount`` (0 if omitted)."""
+    amount = 0 if min_amount is None else min_amount
+    return df.where(date_range_predicate(start_date, end_date) & F.col("total_amount").isNotNull()
+                    & (F.col("total_amount") >= F.lit(amount)))
+
+
 def filter_orders(joined: DataFrame, start_date=None, end_date=None,
                   min_amount=None, min_orders=None) -> DataFrame:
     """The dashboard's filters, in order: date range, minimum amount per order,
@@ -94,28 +101,29 @@ def filter_orders(joined: DataFrame, start_date=None, end_date=None,
     least 0 and at least one order. A reversed date range raises.
     """
     require_columns(joined)
-    in_range = joined.where(date_range_predicate(start_date, end_date))
-    amount = 0 if min_amount is None else min_amount
-    spent = in_range.where(F.col("total_amount").isNotNull()
-                           & (F.col("total_amount") >= F.lit(amount)))
+    spent = filter_spent(joined, start_date, end_date, min_amount)
     return filter_min_orders(spent, 1 if min_orders is None else int(min_orders))
 
 
-def filter_bounds(joined: DataFrame, start_date=None, end_date=None, min_amount=None) -> DataFrame:
+def filter_bounds(orders: DataFrame, start_date=None, end_date=None, min_amount=None,
+                  customers: DataFrame | None = None) -> DataFrame:
     """The ranges the dashboard offers: date defaults, amount limit, largest order count.
 
     One two-level aggregate: per customer first (so the count for the largest
-    order count is combined map-side), then over all customers.
+    order count is combined map-side), then over all customers. With ``customers``
+    only the orders of these count; they are matched one row per customer.
     """
     in_range = date_range_predicate(start_date, end_date)
     amount = 0 if min_amount is None else min_amount
     passes = in_range & F.col("total_amount").isNotNull() & (F.col("total_amount") >= F.lit(amount))
-    per_customer = joined.groupBy("customer_id").agg(
+    per_customer = orders.groupBy("customer_id").agg(
         F.min("order_date").alias("_min_date"),
         F.max("order_date").alias("_max_date"),
         F.max(F.when(in_range, F.col("total_amount"))).alias("_max_amount"),
         F.count(F.when(passes, F.lit(1))).alias("_n"),
     )
+    if customers is not None:
+        per_customer = of_known_customers(per_customer, customers)
     return per_customer.agg(
         F.min("_min_date").alias("min_date"),
         F.max("_max_date").alias("max_date"),
@@ -172,7 +180,11 @@ def weekly_sums(df: DataFrame, keys=()) -> DataFrame:
 
 
 def fill_weeks(weekly: DataFrame) -> DataFrame:
-    """Every week from the first to the last week of ``weekly``; empty weeks get revenue 0."""
+    """Every week from the first to the last week of ``weekly``; empty weeks get revenue 0.
+
+    The sums are read twice, so they are written to the checkpoint folder first (one row per week).
+    """
+    weekly = weekly.checkpoint()
     filled = week_calendar(weekly).join(weekly, on="week_end", how="left")
     return filled.select(
         "week_end", F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))

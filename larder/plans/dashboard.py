@@ -8,6 +8,7 @@ The dashboard's default parameters for a narrowed view are one calendar year
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,16 @@ def joined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filtered_orders(spark: SparkSession, tables_dir: str, start_date=START_DATE, end_date=END_DATE,
                     min_amount=MIN_AMOUNT, min_orders=MIN_ORDERS) -> DataFrame:
-    """The dashboard's filtered order table."""
-    return reporting.filter_orders(joined_orders(spark, tables_dir), start_date, end_date,
-                                   min_amount, min_orders)
+    """The dashboard's filtered order table.
+
+    Customers with enough orders are found from counts and written to the checkpoint folder first. The orders
+    then meet them in a single join whose stage does nothing else, so that adaptive execution can split
+    the busiest customer.
+    """
+    orders = reporting.filter_spent(stored_orders(spark, tables_dir), start_date, end_date, min_amount)
+    wanted = reporting.customers_with_min_orders(orders, 1 if min_orders is None else min_orders)
+    customers = reporting.of_known_customers(stored_customers(spark, tables_dir), wanted).checkpoint()
+    return reporting.join_orders_customers(orders, customers)
 
 
 def dashboard_filtered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,13 +49,14 @@ def dashboard_filtered_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dashboard_filter_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default dates, amount limit and largest order count the filters offer."""
-    return reporting.filter_bounds(joined_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT)
+    return reporting.filter_bounds(stored_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT,
+                                   stored_customers(spark, tables_dir))
 
 
 def orders_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per customer after the date and amount filters: the order-count filter's choices."""
-    spent = reporting.filter_orders(joined_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT)
-    return reporting.orders_per_customer(spent)
+    spent = reporting.filter_spent(stored_orders(spark, tables_dir), START_DATE, END_DATE, MIN_AMOUNT)
+    return reporting.of_known_customers(reporting.orders_per_customer(spent), stored_customers(spark, tables_dir))
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +84,8 @@ def dashboard_datasets_from(filtered: DataFrame, k: int = 10) -> dict[str, DataF
 def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard view as a single long table: (dataset, item, measure, value).
 
+    Rows of the filtered order table also carry order_date, customer_id and customer_name.
+
     The filtered rows are checkpointed once to the shared checkpoint folder,
     so the four datasets read one materialised result instead of re-running
     the join and filters four times, and a lost executor does not lose it.
@@ -84,7 +95,8 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = "decimal(28,2)"
     rows = parts["filtered_orders"].select(
         F.lit("filtered_orders").alias("dataset"), F.col("order_id").cast("string").alias("item"),
-        F.lit("total_amount").alias("measure"), F.col("total_amount").cast(value).alias("value"))
+        F.lit("total_amount").alias("measure"), F.col("total_amount").cast(value).alias("value"),
+        "order_date", "customer_id", "customer_name")
     summary = parts["summary"].select(F.explode(F.array(
         F.struct(F.lit("total_revenue").alias("m"), F.col("total_revenue").cast(value).alias("v")),
         F.struct(F.lit("unique_customers").alias("m"), F.col("unique_customers").cast(value).alias("v")),
@@ -98,7 +110,7 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     weekly = parts["weekly_revenue"].select(
         F.lit("weekly_revenue").alias("dataset"), F.col("week_end").cast("string").alias("item"),
         F.lit("revenue").alias("measure"), F.col("revenue").cast(value).alias("value"))
-    return rows.unionByName(summary).unionByName(top).unionByName(weekly)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [rows, summary, top, weekly])
 
 
 def join_orders_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,9 +213,10 @@ def logreg_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = models.fit_logistic(_train(data), 1.0)
     scored = fit.predict(data).checkpoint(eager=True)
     rows = [("coefficients", term, "coefficient", v) for term, v in fit.coefficient_rows()]
-    for r in metrics.accuracy_by_split(scored).collect():
-        rows.append(("accuracy_by_split", r.split, "accuracy", r.accuracy))
     g = gate(scored)
+    reported = scored if g.passed else scored.where("split <> 'test'")
+    for r in metrics.accuracy_by_split(reported).collect():
+        rows.append(("accuracy_by_split", r.split, "accuracy", r.accuracy))
     rows += [("validation_gate", None, "validation_accuracy", g.validation_accuracy),
              ("validation_gate", None, "passed", float(g.passed)),
              ("validation_gate", None, "test_accuracy", g.test_accuracy)]
@@ -262,7 +263,7 @@ def grid_search_forest(data: DataFrame, grid=GRID, folds: int = 5, parallelism:
     then smaller depth, then smaller leaves. It is refitted on the whole
     train split, scored on validation, and on test only if validation passes.
     """
-    train = models.assign_fold(_train(data), folds).checkpoint(eager=True)
+    train = models.in_fixed_order(models.assign_fold(_train(data), folds)).checkpoint(eager=True)
     assembled = models._assembled(train, models.FEATURES)
     rf = models.random_forest()
     settings = list(itertools.product(grid["num_trees"], grid["max_depth"], grid["min_leaf"]))
