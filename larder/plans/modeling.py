@@ -139,7 +139,7 @@ def cross_validate_logistic(data: DataFrame, folds: int = 5, c: float = 1.0):
 
     The five fits run in lockstep over one scan per Newton iteration.
     """
-    data = models.assign_fold(data, folds)
+    data = models.assign_fold(data, folds).checkpoint()
     fold = F.col("fold")
     fits = models.fit_logistic_many(data, [models.LogisticTask(str(k), fold != k, c) for k in range(folds)])
     scores = models.accuracies(data, [(str(k), fits[str(k)], fold == k) for k in range(folds)])
@@ -161,7 +161,7 @@ def learning_curve_rows(data: DataFrame, fractions=CURVE_FRACTIONS, folds: int =
     Subsets are nested (a row in the 10% subset is in every larger one); all
     25 fits share each Newton iteration's scan.
     """
-    data = models.assign_fold(data, folds).withColumn("_u", models.subset_rank(F.col("customer_id")))
+    data = models.assign_fold(data, folds).withColumn("_u", models.subset_rank(F.col("customer_id"))).checkpoint()
     fold, u = F.col("fold"), F.col("_u")
     tasks = [models.LogisticTask(f"{f}:{k}", (fold != k) & (u < f), c) for f in fractions for k in range(folds)]
     fits = models.fit_logistic_many(data, tasks)
