@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from larder.plans import audits, dashboard, features, ingest, modeling
+from larder.plans import audits, dashboard, features, forecast, ingest, modeling
 
-MODULES = (dashboard, features, ingest, modeling, audits)
+MODULES = (dashboard, features, ingest, modeling, forecast, audits)
 
 
 def jobs() -> dict:

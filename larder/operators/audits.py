@@ -113,3 +113,28 @@ def schema_conformance(customers: DataFrame, orders: DataFrame, max_name: int =
                                          F.lit(d).alias("declared_type"),
                                          F.col("violations").cast("bigint"))
                    for t, c, d in DECLARED_COLUMNS])
+
+
+def order_differences(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """Orders that only one of two order tables has, or that differ in customer, amount or date.
+
+    Orders without an id are left out. ``export`` may start later than ``stored``: a stored order dated before its first
+    order, or without a date, is not missed there.
+    """
+    def side(orders: DataFrame, name: str) -> DataFrame:
+        return orders.where("order_id is not null").select(
+            "order_id", F.col("customer_id").alias(f"{name}_customer_id"), F.col("total_amount").alias(f"{name}_amount"),
+            F.col("order_date").alias(f"{name}_date"), F.lit(True).alias(f"in_{name}"))
+
+    export = side(export, "export").checkpoint()
+    start = export.agg(F.min("export_date")).first()[0]
+    same = F.lit(True)
+    for column in ("customer_id", "amount", "date"):
+        same = same & F.col(f"stored_{column}").eqNullSafe(F.col(f"export_{column}"))
+    finding = (F.when(F.col("in_stored").isNull(), "missing_in_store")
+               .when(F.col("in_export").isNull(), F.when(F.col("stored_date") >= F.lit(start).cast("date"), "missing_in_export"))
+               .when(~same, "different"))
+    return (side(stored, "stored").join(export, "order_id", "full").withColumn("finding", finding)
+            .where("finding is not null")
+            .select("order_id", "finding", "stored_customer_id", "export_customer_id", "stored_amount", "export_amount",
+                    "stored_date", "export_date"))

@@ -17,6 +17,10 @@ from larder.operators.quantiles import approx_quantiles, exact_quantiles
 from larder.schemas import MONEY_SUM
 
 
+# Quartiles lie at quarters between two cent amounts, so exact fences have at most five decimals.
+FENCE_DIGITS = 6
+
+
 @dataclass(frozen=True)
 class Fences:
     q1: float | None
@@ -28,11 +32,11 @@ class Fences:
 
     @property
     def lower(self):
-        return None if self.q1 is None else self.q1 - 1.5 * self.iqr
+        return None if self.q1 is None else round(self.q1 - 1.5 * self.iqr, FENCE_DIGITS)
 
     @property
     def upper(self):
-        return None if self.q1 is None else self.q3 + 1.5 * self.iqr
+        return None if self.q1 is None else round(self.q3 + 1.5 * self.iqr, FENCE_DIGITS)
 
     def as_row(self):
         return (self.q1, self.q3, self.iqr, self.lower, self.upper)

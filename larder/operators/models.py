@@ -128,7 +128,7 @@ class LogisticTask:
 
 
 def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEATURES,
-                      max_iter: int = 100, tol: float = 1e-12) -> dict[str, LogisticFit]:
+                      max_iter: int = 100, tol: float = 1e-10) -> dict[str, LogisticFit]:
     """Fit several L2 logistic regressions on row subsets of ``df`` in lockstep.
 
     Each model minimises sum(log-loss) + |w|^2 / (2C) over its own rows, with
@@ -221,6 +221,8 @@ def fit_logistic_many(df: DataFrame, tasks: list[LogisticTask], feature_cols=FEA
                     shrink[i] = 1.0
                 else:
                     shrink[i] /= 2
+        if not all(done):
+            raise RuntimeError(f"no minimum found for {', '.join(t.name for t, ok in zip(tasks, done) if not ok)}")
         fits = {}
         for i, t in enumerate(tasks):
             raw = ws[i] / scale

@@ -223,3 +223,39 @@ def approx_weekly_customers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (df.where(F.col("order_date").isNotNull())
             .groupBy(week_ending_sunday("order_date").alias("week_end"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers")))
+
+
+def monthly_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Active customers and revenue per month of first order and month of order.
+
+    Orders are summed per customer and month first. The later steps see a customer once a month,
+    however many orders it has.
+    """
+    monthly = (orders.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"))
+               .agg(F.sum("total_amount").alias("revenue")))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    cohorts = (of_known_customers(monthly, customers).withColumn("cohort_month", first)
+               .groupBy("cohort_month", "order_month")
+               .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+    everyone = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers")))
+    return (cohorts.withColumn("cohort_customers", everyone.over(Window.partitionBy("cohort_month")))
+            .select("cohort_month", "order_month", "cohort_customers", "active_customers", "revenue"))
+
+
+def revenue_completeness(orders: DataFrame) -> DataFrame:
+    """Revenue per week of order, and how much of it had arrived by the week's end, 7 and 30 days later.
+
+    ``orders`` has order_date, total_amount and arrival, the day an order came in. An order without
+    arrival counts in the revenue alone; one without order_date is left out.
+    """
+    def money(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_SUM)
+
+    def within(days: int) -> Column:
+        return money(F.when(F.col("arrival") <= F.date_add("week_end", days), F.col("total_amount")))
+
+    return (orders.where("order_date is not null").withColumn("week_end", week_ending_sunday("order_date"))
+            .groupBy("week_end")
+            .agg(money(F.col("total_amount")).alias("revenue"), within(0).alias("by_week_end"),
+                 within(7).alias("after_7_days"), within(30).alias("after_30_days"),
+                 F.max("arrival").alias("last_arrival")))

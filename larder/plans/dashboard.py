@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import reporting
+from larder.sources.store import TableStore
 from larder.sources.tables import stored_customers, stored_orders
 
 # The narrowed dashboard view the jobs below report on.
@@ -22,6 +23,15 @@ END_DATE = dt.date(2023, 12, 31)
 MIN_AMOUNT = 1000
 MIN_ORDERS = 5
 
+# Filters that users of the dashboard saved; what a view leaves out takes its default.
+SAVED_VIEWS = {
+    "everything": {},
+    "year_2022": {"start_date": dt.date(2022, 1, 1), "end_date": dt.date(2022, 12, 31)},
+    "since_november": {"start_date": dt.date(2023, 11, 1)},
+    "big_orders": {"min_amount": 5000},
+    "regulars": {"end_date": dt.date(2023, 6, 30), "min_orders": 10},
+}
+
 
 def joined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored orders joined to their customers (orders of unknown customers drop out)."""
@@ -31,16 +41,22 @@ def joined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filtered_orders(spark: SparkSession, tables_dir: str, start_date=START_DATE, end_date=END_DATE,
                     min_amount=MIN_AMOUNT, min_orders=MIN_ORDERS) -> DataFrame:
-    """The dashboard's filtered order table.
+    """The dashboard's filtered order table over the stored tables."""
+    return filter_order_table(stored_orders(spark, tables_dir), stored_customers(spark, tables_dir),
+                              start_date, end_date, min_amount, min_orders)
+
+
+def filter_order_table(orders: DataFrame, customers: DataFrame, start_date=None, end_date=None,
+                       min_amount=None, min_orders=None) -> DataFrame:
+    """Orders of known customers that pass the filters; an omitted filter keeps everything it can.
 
     Customers with enough orders are found from counts and written to the checkpoint folder first. The orders
     then meet them in a single join whose stage does nothing else, so that adaptive execution can split
     the busiest customer.
     """
-    orders = reporting.filter_spent(stored_orders(spark, tables_dir), start_date, end_date, min_amount)
+    orders = reporting.filter_spent(orders, start_date, end_date, min_amount)
     wanted = reporting.customers_with_min_orders(orders, 1 if min_orders is None else min_orders)
-    customers = reporting.of_known_customers(stored_customers(spark, tables_dir), wanted).checkpoint()
-    return reporting.join_orders_customers(orders, customers)
+    return reporting.join_orders_customers(orders, reporting.of_known_customers(customers, wanted).checkpoint())
 
 
 def dashboard_filtered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,3 +173,36 @@ def summary_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_weekly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per week over all joined orders."""
     return reporting.approx_weekly_customers(joined_orders(spark, tables_dir))
+
+
+def save_view(store: TableStore, name: str, orders: DataFrame, customers: DataFrame, start_date=None, end_date=None,
+              min_amount=None, min_orders=None) -> tuple:
+    """Write one dashboard view's tables and return its line of the overview.
+
+    The filtered orders, the top ten customers and the weekly revenue become the tables
+    ``view_<name>_orders``, ``view_<name>_top_customers`` and ``view_<name>_weekly_revenue``.
+    """
+    filtered = filter_order_table(orders, customers, start_date, end_date, min_amount, min_orders)
+    store.write(filtered, f"view_{name}_orders")
+    filtered = store.read(f"view_{name}_orders")
+    store.write(reporting.top_customers(filtered, 10), f"view_{name}_top_customers")
+    store.write(reporting.weekly_revenue(filtered), f"view_{name}_weekly_revenue")
+    bounds = reporting.filter_bounds(orders, start_date, end_date, min_amount, customers).first()
+    return (name, start_date or bounds["min_date"], end_date or bounds["max_date"], bounds["max_amount"],
+            bounds["max_orders"], *reporting.summary_metrics(filtered).first())
+
+
+def dashboard_saved_views(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Refresh every saved view: the dates applied, the limits its filters offer and its headline numbers."""
+    store = store or TableStore.for_session(spark)
+    orders, customers = stored_orders(spark, tables_dir), stored_customers(spark, tables_dir)
+    lines = [save_view(store, name, orders, customers, **filters) for name, filters in SAVED_VIEWS.items()]
+    return spark.createDataFrame(
+        lines, "view string, start_date date, end_date date, max_amount bigint, max_orders bigint, "
+               "total_revenue decimal(28,2), unique_customers bigint, total_orders bigint")
+
+
+def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many order in each later month, and for how much."""
+    orders = reporting.default_view_filter(stored_orders(spark, tables_dir))
+    return reporting.monthly_cohorts(orders, stored_customers(spark, tables_dir))

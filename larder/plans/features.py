@@ -4,8 +4,6 @@ customer_data table and its checks.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from larder.operators import features as feat
 from larder.sources.store import TableStore
 from larder.sources.tables import stored_customers, stored_orders
 
-log = logging.getLogger(__name__)
-
 
 def distinct_customer_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.distinct_customer_amounts(stored_orders(spark, tables_dir))
@@ -49,17 +45,17 @@ def build_and_store_features(spark: SparkSession, customers: DataFrame, orders:
                              store: TableStore | None = None, dedupe_amounts: bool = True):
     """Build the feature table and replace the customer_data table with it.
 
-    Returns the run (table, fences, pairs before and after outlier removal)
-    and the stored table as read back.
+    What the job removed and counted goes to the table customer_data_report, one row. Returns the run and the
+    stored table as read back.
     """
     run = feat.build_customer_features(customers, orders, dedupe_amounts=dedupe_amounts)
     store = store or TableStore.for_session(spark)
     store.write(run.table, "customer_data", schemas.CUSTOMER_DATA)
     stored = store.read("customer_data")
-    checks = feat.feature_checks(stored).first()
-    log.info("customer_data: fences %s to %s, %d of %d rows removed as outliers, %d customers, "
-             "%d without a counted order, any null: %s", run.fences.lower, run.fences.upper, run.removed,
-             run.rows_before, checks["customers"], checks["zero_order_customers"], checks["has_nulls"])
+    fences = {"lower_fence": run.fences.lower, "upper_fence": run.fences.upper}
+    report = feat.feature_checks(stored).withColumns(
+        {name: F.lit(value).cast("double") for name, value in fences.items()} | {"removed_pairs": F.lit(run.removed)})
+    store.write(report, "customer_data_report")
     return run, stored
 
 

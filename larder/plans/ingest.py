@@ -5,9 +5,10 @@ orders tables; merge exports into stored tables; report what cleaning drops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import cleaning
+from larder.operators import audits, cleaning, reporting
 from larder.operators import features as feat
 from larder.sources.csv import read_export_csv
 from larder.sources.store import TableStore
@@ -113,6 +114,44 @@ def upsert_orders_from_file(spark: SparkSession, tables_dir: str, store: TableSt
     return store.read("orders")
 
 
+def monthly_order_loads(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the order export month by month, and report the dashboard's headline numbers after every load.
+
+    The files of one month, named ``orders_YYYYMM...``, are cleaned on their own and merged into the orders table
+    that the month before left. Only the names of the months reach the driver.
+    """
+    store = store or TableStore.for_session(spark)
+    customers = upsert_customers_from_file(spark, tables_dir, store)
+    export, month = order_export(spark, tables_dir), F.substring("src_file", 1, len("orders_YYYYMM"))
+    orders, lines = stored_orders(spark, tables_dir), []
+    for load, in export.select(month.alias("load")).distinct().orderBy("load").collect():
+        files = export.where(F.col("src_file").startswith(load) & (month == load))
+        merged = schemas.conform(cleaning.ingest_orders(cleaning.typed_order_rows(files)), schemas.ORDERS).checkpoint()
+        replaced = merged.join(orders.select("order_id"), "order_id", "left_semi").count()
+        store.write(cleaning.upsert_by_key(orders, merged, "order_id"), "orders", schemas.ORDERS)
+        orders = store.read("orders")
+        view = reporting.default_view(reporting.join_orders_customers(orders, customers))
+        lines.append((load, merged.count() - replaced, replaced, *reporting.summary_metrics(view).first()))
+    return spark.createDataFrame(lines, "load string, orders_added bigint, orders_replaced bigint, "
+                                        "total_revenue decimal(28,2), unique_customers bigint, total_orders bigint")
+
+
+def weekly_revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each week's revenue had arrived in export files by the week's end, and later.
+
+    An order arrives on the export day that the name of its file holds.
+    """
+    orders = cleaning.ingest_orders(typed_order_rows(spark, tables_dir), keep_source=True)
+    pattern = "orders_([0-9]{4})([0-9]{2})([0-9]{2})"
+    arrival = F.concat_ws("-", *(F.regexp_extract("src_file", pattern, part) for part in (1, 2, 3))).try_cast("date")
+    return reporting.revenue_completeness(orders.withColumn("arrival", arrival))
+
+
+def reconcile_orders_with_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders on which the stored orders table and the cleaned export disagree."""
+    return audits.order_differences(stored_orders(spark, tables_dir), cleaned_orders(spark, tables_dir))
+
+
 def ingest_then_customer_features(spark: SparkSession, tables_dir: str,
                                   store: TableStore | None = None) -> DataFrame:
     """Load both exports, then build customer_data from the freshly written tables."""

@@ -53,15 +53,19 @@ def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
 
 
 def _first_line_per_order(key, batches, state):
-    """Emit an order id's first line in file order the first time the id has a valid line."""
+    """Emit an order id's first line in file order the first time the id has a valid line.
+
+    Only the first line so far is held, as all lines without an id are one group.
+    """
     if state.exists:
         for _ in batches:
             pass
         return
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
+    first = None
+    for batch in batches:
+        first = pd.concat([first, batch]).sort_values(["src_file", "src_line"], kind="mergesort").head(1)
+    if first is None or first.empty:
         return
-    first = frame.sort_values(["src_file", "src_line"], kind="mergesort").head(1)
     state.update((True,))
     yield first[["order_id", "total_amount", "order_date", "customer_id", "src_file", "src_line"]]
 
@@ -107,17 +111,17 @@ class WeeklyChangelog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> set[int]:
+    def is_committed(self, batch_id: int) -> bool:
         try:
             rows = self.spark.read.schema("batch bigint, location string").json(f"{self.root}/_commits/*")
-            return {r["batch"] for r in rows.select("batch").distinct().collect()}
+            return not rows.where(F.col("batch") == batch_id).isEmpty()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
+                return False
             raise
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.root}/data/{attempt}"

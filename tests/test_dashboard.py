@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from larder.operators import reporting
 from larder.plans import dashboard, expected_sql
+from larder.sources.store import TableStore
+from larder.sources.tables import stored_customers, stored_orders
 from tests.oracle import assert_matches_sql
 
 JOBS = [
     "join_orders_customers", "dashboard_filtered_orders", "dashboard_filter_bounds",
     "dashboard_summary", "dashboard_top_customers", "dashboard_weekly_revenue",
     "orders_per_customer", "revenue_by_customer", "top_customers_all_time", "weekly_revenue_all_time", "summary_all_time",
+    "dashboard_saved_views", "customer_first_order_cohorts",
 ]
 
 
@@ -115,3 +118,14 @@ def test_filter_bounds_on_no_matching_rows(spark):
     assert (got.min_date, got.max_date, got.max_amount, got.max_orders) == (d(2022, 5, 1), d(2022, 5, 1), 0, 0)
     inside = reporting.filter_bounds(_orders(spark, rows), d(2022, 1, 1), d(2022, 12, 31), 1).first()
     assert (inside.max_amount, inside.max_orders) == (5, 1)
+
+
+def test_saved_view_writes_its_tables_and_rejects_reversed_dates(spark, small_dir, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    orders, customers = stored_orders(spark, small_dir), stored_customers(spark, small_dir)
+    line = dashboard.save_view(store, "large", orders, customers, min_amount=5000)
+    assert store.read("view_large_orders").agg(F.min("total_amount") >= 5000).first()[0]
+    assert store.read("view_large_top_customers").count() == 10
+    assert store.read("view_large_weekly_revenue").agg(F.sum("revenue")).first()[0] == line[5]
+    with pytest.raises(ValueError, match="after end date"):
+        dashboard.save_view(store, "reversed", orders, customers, dt.date(2023, 2, 1), dt.date(2023, 1, 1))
