@@ -21,8 +21,9 @@ from larder.llm.text_arrays import TextSlice, mix, shingle_hashes, text_slices,
 
 WORD_BITS = 18
 PAIR_BITS = 20
-LEAST_DISCOUNT = 0.75
+LEAST_DISCOUNT = 4.0
 DISCOUNT_SHARE = 0.01
+LEAST_PER_WORD = 1.2
 MOST_PER_WORD = 3.0
 TRAINING_TEXTS = 12_000
 LEARNING_SHARE = 0.8
@@ -130,13 +131,15 @@ def _context_shares(batch: pa.RecordBatch, share: np.ndarray):
 def _text_differences(part: TextSlice, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
     """Toxic less ordinary log-likelihood per word of each text, and its number of words.
 
-    No single word counts for more than MOST_PER_WORD.
+    A word counts by what exceeds LEAST_PER_WORD: where one class has more texts in some language or on some subject, each
+    common word there differs a little, which would outweigh a few insults. No word counts for more than MOST_PER_WORD.
     """
     words, before, pairs, first = _slots(part)
     ordinary, toxic = (
         np.log((1 - model.backoff[c][before]) * np.minimum(model.pair[c][pairs] / model.kept[c][before], 1)
                + model.backoff[c][before] * model.word[c][words]) for c in (0, 1))
-    difference = np.clip(toxic - ordinary, -MOST_PER_WORD, MOST_PER_WORD)
+    difference = toxic - ordinary
+    difference = np.clip(np.sign(difference) * np.maximum(np.abs(difference) - LEAST_PER_WORD, 0), -MOST_PER_WORD, MOST_PER_WORD)
     sums = np.concatenate([[0.0], np.cumsum(difference, dtype=np.float64)])
     counts = np.diff(first)
     return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(counts, 1), counts
