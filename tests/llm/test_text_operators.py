@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from larder.llm import (
     url_rules,
     vector_forest,
 )
+from larder.llm.text_arrays import text_slices, word_hashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, component_id string, score string"
 
@@ -145,6 +147,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert [row.score for row in rows[40:]] == [0.0, 0.0]
 
 
+def test_toxicity_tells_words_with_similar_hashes_apart(spark):
+    """An insult and a harmless word whose hashes agree in the first 18 bits."""
+    chance = random.Random(12)
+    candidates = [f"word{i}" for i in range(4_000)]
+    places = word_hashes(next(text_slices(pa.array([" ".join(candidates)]))))[0] >> np.uint64(46)
+    order = np.argsort(places)
+    same = np.flatnonzero(np.diff(places[order]) == 0)[0]
+    pair = [candidates[i] for i in order[same:same + 2]]
+
+    def text(toxic):
+        words = [f"w{chance.randrange(2_000)}" for _ in range(60)]
+        for place in chance.sample(range(60), 4):
+            words[place] = pair[toxic]
+        return " ".join(words)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(documents(spark, [text(i % 2) for i in range(600)]), labels)
+    rows = toxicity.score_toxicity(documents(spark, [text(i % 2) for i in range(40)]), model).orderBy("doc_id").collect()
+    assert sum(row.predicted == i % 2 for i, row in enumerate(rows)) >= 38
+
+
 def test_pieces_match_the_best_segmentation_and_decode():
     codec = piece_codec.PieceCodec.load(piece_codec.default_model())
     chance = random.Random(10)
