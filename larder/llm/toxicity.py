@@ -86,8 +86,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
 
 
 def word_contexts(documents: DataFrame) -> DataFrame:
-    """In how many contexts each word occurs: word, contexts."""
-    return (documents.select("text").mapInArrow(_contexts, "before long, word long")
+    """After how many different words each word occurs in all documents: word, contexts."""
+    return (documents.select("text").mapInArrow(_contexts, "before long, word long").distinct()
             .groupBy("word").agg(F.count("*").alias("contexts")))
 
 

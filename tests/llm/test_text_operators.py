@@ -167,6 +167,12 @@ def test_toxicity_tells_words_with_similar_hashes_apart(spark):
     assert sum(row.predicted == i % 2 for i, row in enumerate(rows)) >= 38
 
 
+def test_word_contexts_count_copies_once(spark):
+    texts = ["one two three two", "four two"]
+    copies = documents(spark, texts * 50).repartition(8)
+    assert sorted(toxicity.word_contexts(copies).collect()) == sorted(toxicity.word_contexts(documents(spark, texts)).collect())
+
+
 def test_pieces_match_the_best_segmentation_and_decode():
     codec = piece_codec.PieceCodec.load(piece_codec.default_model())
     chance = random.Random(10)
