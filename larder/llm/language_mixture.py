@@ -44,7 +44,8 @@ def train_language_model(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> La
     Each language learns from about ``texts`` different texts at most, chosen by a hash of the text.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((GRAM_SLOTS, 0), np.float32))

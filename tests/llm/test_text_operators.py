@@ -130,6 +130,13 @@ def test_languages_on_held_out_texts(spark):
     assert set(rows[2].lang_shares) == {"aa", "bb"}
 
 
+def test_language_model_learns_the_same_beside_many_copies(spark):
+    texts = [f"text number {i} of {i * i}" for i in range(50)]
+    once = language_mixture.train_language_model(documents(spark, texts), texts=60)
+    copied = language_mixture.train_language_model(documents(spark, texts + texts[:1] * 1_000), texts=60)
+    assert np.array_equal(once.log_likelihood, copied.log_likelihood)
+
+
 def test_toxicity_on_held_out_texts(spark):
     chance = random.Random(9)
 
