@@ -14,16 +14,15 @@ from larder.llm.joins import counted_ids
 from larder.session import checkpoint_root, new_run_id
 from larder.sources.tables import read_table
 
-MAIN_LANGUAGE_SHARE = 0.5
 SAME_PERCENT = 80
 SHINGLE_WORDS = 5
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Set lang to the language found in the text; documents without a letter or without a main language go."""
+    """Set lang to the language most of the text is in, however mixed it is; documents without a letter go."""
     model = language_mixture.train_language_model(documents)
     found = language_mixture.identify_languages(documents, model)
-    kept = found.where((F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE))
+    kept = found.where(F.col("lang_pred") != language_mixture.UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(documents.columns)
 
 

@@ -2,7 +2,7 @@
 
 Each word gets a likelihood under every language from counts of hashed byte n-grams.
 Expectation-maximisation then estimates which share of a text's words each language
-has, for the best one, two and three languages; the set whose likelihood, less a penalty per
+has, for the best language, the best two and so on; the set whose likelihood, less a penalty per
 language, is highest wins.
 """
 
@@ -20,7 +20,6 @@ from larder.llm.text_arrays import TextSlice, text_slices, word_edges
 
 GRAM_SLOTS = 1 << 16
 TRAINING_TEXTS = 4_000
-MOST_LANGUAGES = 3
 EM_STEPS = 6
 UNKNOWN = "und"
 
@@ -134,14 +133,21 @@ def fit_mixtures(words: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np
     weights = _maximise(likelihood, np.full((len(first), words.shape[1]), 1.0 / words.shape[1]), texts, first, counts)
     order = np.argsort(-weights, axis=1, kind="stable")
     best, best_value = np.zeros_like(weights), np.full(len(first), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, words.shape[1]) + 1):
-        start = np.zeros_like(weights)
-        np.put_along_axis(start, order[:, :size], 1.0 / size, axis=1)
-        fitted = _maximise(likelihood, start, texts, first, counts) if size > 1 else start
-        value = np.add.reduceat(np.log((likelihood * fitted[texts]).sum(axis=1) + 1e-300), first)
-        value -= 2.0 * size * np.log(counts + 1.0)
-        better = value > best_value
-        best[better], best_value[better] = fitted[better], value[better]
+    penalty = 2.0 * np.log(counts + 1.0)
+    for size in range(1, words.shape[1] + 1):
+        # No likelihood exceeds 1, so a text is settled once the penalty alone outweighs its best value.
+        open_texts = -size * penalty > best_value
+        if not open_texts.any():
+            break
+        own, own_counts = likelihood[open_texts[texts]], counts[open_texts]
+        own_first, own_texts = np.cumsum(own_counts) - own_counts, np.repeat(np.arange(len(own_counts)), own_counts)
+        start = np.zeros((len(own_counts), words.shape[1]))
+        np.put_along_axis(start, order[open_texts, :size], 1.0 / size, axis=1)
+        fitted = _maximise(own, start, own_texts, own_first, own_counts) if size > 1 else start
+        value = np.add.reduceat(np.log((own * fitted[own_texts]).sum(axis=1) + 1e-300), own_first) - size * penalty[open_texts]
+        better = value > best_value[open_texts]
+        rows = np.flatnonzero(open_texts)[better]
+        best[rows], best_value[rows] = fitted[better], value[better]
     return best
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import (
     chat_format,
     language_mixture,
@@ -130,6 +131,21 @@ def test_languages_on_held_out_texts(spark):
     assert set(rows[2].lang_shares) == {"aa", "bb"}
 
 
+def test_texts_in_four_languages_are_recognised_and_kept(spark):
+    syllables = {"aa": ["ba", "lo", "mi"], "bb": ["ze", "ku", "xo"], "cc": ["ti", "ra", "ne"], "dd": ["vu", "po", "gy"]}
+    chance = random.Random(13)
+
+    def text(lang, words=30):
+        return " ".join("".join(chance.choices(syllables[lang], k=3)) for _ in range(words))
+    langs = [*syllables] * 40
+    mixed = " ".join(text(lang, words) for lang, words in zip(syllables, (40, 30, 30, 30), strict=True))
+    table = documents(spark, [text(lang) for lang in langs] + [mixed, "12 %"], [*langs, None, None])
+    found = language_mixture.identify_languages(table.where("doc_id >= 160"), language_mixture.train_language_model(table))
+    assert [set(row.lang_shares) for row in found.orderBy("doc_id").collect()] == [set(syllables), set()]
+    kept = corpus_pipeline.identify_languages(spark, table, "").where("doc_id >= 160").collect()
+    assert [(row.doc_id, row.lang) for row in kept] == [(160, "aa")]
+
+
 def test_language_model_learns_the_same_beside_many_copies(spark):
     texts = [f"text number {i} of {i * i}" for i in range(50)]
     once = language_mixture.train_language_model(documents(spark, texts), texts=60)
