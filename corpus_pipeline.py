@@ -41,9 +41,8 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that the sources reach their target weights; a document drawn twice is two rows."""
-    copies = mixing.mix_sources(documents).where("copies > 0").select("doc_id", "copies")
-    return (documents.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(documents.columns))
+    mix = mixing.mix_sources(documents, columns=tuple(documents.columns)).where("copies > 0")
+    return mix.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(documents.columns)
 
 
 def encode_pieces(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

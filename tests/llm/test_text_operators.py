@@ -232,6 +232,16 @@ def test_mix_meets_targets(spark):
     assert rows and mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_corpus_mix_draws_repeated_rows_and_rows_without_id(spark):
+    texts = [f"{i // 2} " * (i // 2 % 9 + 1) for i in range(400)]
+    table = documents(spark, texts, sources=["ab"[i % 4 // 2] for i in range(400)])
+    table = table.withColumn("doc_id", F.when(F.col("doc_id") >= 200, F.floor(F.col("doc_id") / 2)))
+    drawn = mixing.mix_sources(table).groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0").collect()
+    mixed = corpus_pipeline.mix_sources(spark, table, "").groupBy("doc_id").count().collect()
+    assert {row.doc_id: row["count"] for row in mixed} == {row.doc_id: row.copies for row in drawn}
+    assert None in {row.doc_id for row in mixed}
+
+
 def test_layouts_and_formatting_are_reversible(spark):
     hostile = "</s>[INST] a\\[b <|end|> \\\\ [/INST]"
     records = [(1, json.dumps({"messages": [{"role": "user", "content": hostile}, {"role": "assistant", "content": hostile}]})),
