@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
+    importance_resampling,
     language_mixture,
     mixing,
     personal_data,
     piece_codec,
+    sharding,
     shingle_join,
     toxicity,
     url_rules,
@@ -72,3 +74,15 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark's texts with the best odds."""
+    return importance_resampling.resample_to_target(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal the documents into eight shards by their ids, so that a ninth takes documents only into itself."""
+    shards = sharding.assign_shards(read_table(spark, tables_dir, "documents"))
+    return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
