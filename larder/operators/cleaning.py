@@ -45,13 +45,8 @@ def typed_customer_rows(export: DataFrame) -> DataFrame:
 
 
 def has_negative(df: DataFrame, column: str = "total_amount") -> bool:
-    """Whether any value is negative.
-
-    Reads every value of every column, so that a value that does not parse fails the job here, before anything
-    is written, even on a line that a later rule would drop.
-    """
-    found = df.agg(F.max(F.col(column) < 0).alias("_negative"), *(F.count(F.col(c)).alias(c) for c in df.columns)).first()
-    return bool(found["_negative"])
+    """Whether any value is negative."""
+    return bool(df.agg(F.max(F.col(column) < 0)).first()[0])
 
 
 def sign_rule_predicate(negative_seen: bool, null_amounts: str = "auto", column: str = "total_amount"):
@@ -73,7 +68,7 @@ def apply_sign_rule(df: DataFrame, null_amounts: str = "auto", column: str = "to
     """Drop negative amounts, and null ones too when any negative exists.
 
     ``negative_seen`` passes an already known answer to "is any amount
-    negative?"; otherwise it is found with one early-stopping scan.
+    negative?"; otherwise one scan of the amounts finds it.
     """
     if negative_seen is None:
         negative_seen = has_negative(df, column) if null_amounts == "auto" else True
@@ -100,7 +95,12 @@ def keep_first_per_key(df: DataFrame, key: str, order=FILE_ORDER) -> DataFrame:
 
 def ingest_orders(typed: DataFrame, null_amounts: str = "auto", keep_source: bool = False,
                   negative_seen: bool | None = None) -> DataFrame:
-    """The orders table from typed order lines: sign rule, missing customer, first per id, date."""
+    """The orders table from typed order lines: sign rule, missing customer, first per id, date.
+
+    The lines are written to the checkpoint folder first. They are parsed once for both the sign check and the load, and a
+    value that does not parse fails the job here, even on a line that a later rule would drop.
+    """
+    typed = typed.checkpoint()
     signed = apply_sign_rule(typed, null_amounts, negative_seen=negative_seen)
     first = keep_first_per_key(drop_missing_customer(signed), "order_id")
     cols = [F.col("order_id"), F.col("total_amount"), F.to_date("created_at").alias("order_date"),
@@ -119,25 +119,39 @@ def ingest_customers(typed: DataFrame, keep_source: bool = False) -> DataFrame:
 
 def cleaning_report(typed_customers: DataFrame, typed_orders: DataFrame,
                     null_amounts: str = "auto") -> DataFrame:
-    """Lines per (source, reason): the first rule that drops each line, or 'kept'."""
-    def tagged(lines, kept, source, first_rules):
-        kept_marks = kept.select("src_file", "src_line", F.lit(True).alias("_kept"))
-        reason = F.lit(None).cast("string")
-        for name, cond in reversed(first_rules):
-            reason = F.when(cond, F.lit(name)).otherwise(reason)
-        reason = F.coalesce(reason, F.when(F.col("_kept"), F.lit("kept")).otherwise(F.lit("duplicate_key")))
-        return (lines.join(kept_marks, on=["src_file", "src_line"], how="left")
-                .select(F.lit(source).alias("source"), reason.alias("reason")))
-
-    negative = has_negative(typed_orders) if null_amounts == "auto" else True
-    sign_drop = ~sign_rule_predicate(negative, null_amounts)
-    orders = tagged(typed_orders, ingest_orders(typed_orders, null_amounts, True, negative), "orders",
-                    [("negative_or_null_amount", sign_drop),
-                     ("missing_customer_id", F.col("customer_id").isNull())])
-    customers = tagged(typed_customers, ingest_customers(typed_customers, keep_source=True), "customers",
-                       [("missing_customer_id", F.col("customer_id").isNull())])
-    return (customers.unionByName(orders).groupBy("source", "reason")
-            .agg(F.count(F.lit(1)).alias("lines")))
+    """Lines per (source, reason): the first rule that drops each line, or 'kept'.
+
+    Of an id's lines that pass the other rules one is kept and the rest are duplicates, so counts per id are all it
+    takes. Whether any amount is negative, on which the sign rule depends, comes out of the same counts.
+    """
+    amount, named = F.col("total_amount"), F.col("customer_id").isNotNull()
+    ruled = {"auto": None, "drop": True, "keep": False}[null_amounts]
+    drops_nulls = F.expr("sum(negative) > 0") if ruled is None else F.lit(ruled)
+    orders = _dropped_lines(typed_orders, "order_id", "orders", drops_nulls, {
+        "negative": amount < 0, "null_amount": amount.isNull(), "missing": ~named & (amount >= 0),
+        "missing_null": ~named & amount.isNull(), "valid": named & (amount >= 0), "valid_null": named & amount.isNull()})
+    nothing = F.lit(False)
+    customers = _dropped_lines(typed_customers, "customer_id", "customers", F.lit(True), {
+        "negative": nothing, "null_amount": nothing, "missing": ~named, "missing_null": nothing, "valid": named, "valid_null": nothing})
+    return customers.unionByName(orders)
+
+
+def _dropped_lines(typed: DataFrame, key: str, source: str, drops_nulls, rules: dict) -> DataFrame:
+    """Lines per reason from one aggregate per id and one over the ids."""
+    # Counting the other columns reads them, so that a value that does not parse fails the report.
+    others = sum((F.count(name) for name in typed.columns if name not in (key, "src_file", "src_line")), F.lit(0))
+    per_id = typed.groupBy(key).agg(*(F.count_if(rule).alias(name) for name, rule in rules.items()), others.alias("read"))
+    totals = per_id.agg(
+        drops_nulls.alias("drops_nulls"), F.sum("read").alias("read"), *(F.sum(name).alias(name) for name in rules),
+        F.count_if(F.col("valid") > 0).alias("ids"), F.count_if(F.expr("valid + valid_null > 0")).alias("ids_null"))
+    counts = {"negative_or_null_amount": "negative + if(drops_nulls, null_amount, 0)",
+              "missing_customer_id": "missing + if(drops_nulls, 0, missing_null)",
+              "duplicate_key": "if(drops_nulls, valid - ids, valid + valid_null - ids_null)",
+              "kept": "if(drops_nulls, ids, ids_null)"}
+    reasons = F.explode(F.array(*(F.struct(F.lit(reason).alias("reason"), F.expr(lines).cast("long").alias("lines"))
+                                  for reason, lines in counts.items())))
+    return (totals.where("read is not null").select(reasons.alias("line")).where("line.lines > 0")
+            .select(F.lit(source).alias("source"), "line.reason", "line.lines"))
 
 
 def upsert_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:

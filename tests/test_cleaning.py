@@ -92,3 +92,20 @@ def test_null_profile_counts_rows_with_any_null(spark):
     df = spark.createDataFrame([(1, None), (None, "x"), (3, "")], "a bigint, b string")
     got = {r.column_name: (r.null_count, r.has_nulls) for r in audits.null_profile({"t": df}).collect()}
     assert got == {"a": (1, True), "b": (1, True), "*": (2, True)}
+
+
+def test_cleaning_report_is_one_pass_and_follows_the_sign_rule(spark):
+    """Counts equal what the load itself drops, with and without a negative amount, and no join is planned."""
+    customers = spark.createDataFrame([], "src_file string, src_line long, customer_id long, customer_name string")
+    for amounts in ([5, None, 7, None, 9, -1], [5, None, 7, None, 9, 1]):
+        lines = [("f", i, key, customer, amount, None) for i, (key, customer, amount) in enumerate(
+            zip([1, 1, None, 2, None, 3], [7, 7, 7, None, 7, 7], amounts))]
+        typed = spark.createDataFrame(
+            lines, "src_file string, src_line long, order_id long, customer_id long, total_amount int, created_at timestamp_ntz")
+        for rule in ("auto", "keep", "drop"):
+            report = cleaning.cleaning_report(customers, typed, rule)
+            assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+            found = {row.reason: row.lines for row in report.collect()}
+            assert sum(found.values()) == 6
+            assert found["kept"] == cleaning.ingest_orders(typed, rule).count()
+            assert found.get("negative_or_null_amount", 0) == 6 - cleaning.apply_sign_rule(typed, rule).count()
