@@ -1,18 +1,22 @@
 """Run one job from the command line.
 
     python -m larder <job> <tables_dir> [--out <folder>] [--rows N]
+        [--start-date D] [--end-date D] [--min-amount X] [--min-orders N]
 
 Shows the first rows of the job's result, or writes the whole result as
-Parquet to ``--out``. ``python -m larder --list`` names the jobs.
+Parquet to ``--out``. The four filters are for jobs that show a dashboard view, such as ``filtered_orders`` and
+``ingest_then_dashboard``; what is left out takes the job's default. ``python -m larder --list`` names the jobs.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from decimal import Decimal
 
 from larder.plans import audits, dashboard, features, forecast, ingest, modeling
 
+FILTERS = ("start_date", "end_date", "min_amount", "min_orders")
 MODULES = (dashboard, features, ingest, modeling, forecast, audits)
 
 
@@ -36,6 +40,10 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--start-date", help="first day of the view, YYYY-MM-DD")
+    parser.add_argument("--end-date", help="last day of the view, YYYY-MM-DD")
+    parser.add_argument("--min-amount", type=Decimal, help="smallest amount of an order")
+    parser.add_argument("--min-orders", type=int, help="smallest number of such orders of a customer")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -43,10 +51,13 @@ def main(argv=None) -> None:
         return
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    filters = {name: value for name in FILTERS if (value := getattr(args, name)) is not None}
+    if unknown := filters.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     from larder.session import build_session
 
     spark = build_session(f"larder-{args.job}")
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **filters)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -144,3 +144,15 @@ def feature_checks(features: DataFrame) -> DataFrame:
         F.count(F.when(F.col("repeat_customer") == 1, F.lit(1))).alias("repeat_customers"),
         F.count(F.when(F.col("customer_name").isNull(), F.lit(1))).alias("null_names"),
         F.coalesce(F.max(any_null.cast("int")) == 1, F.lit(False)).alias("has_nulls"))
+
+
+def changed_features(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers of ``after`` that ``before`` lacks, or whose name, orders or revenue differ there, with both versions' features."""
+    values = ["total_orders", "total_revenue", "repeat_customer"]
+    old = before.select("customer_id", F.col("customer_name").alias("_old_name"), F.lit(True).alias("_known"),
+                        *(F.col(name).alias(f"old_{name}") for name in values))
+    new = after.select("customer_id", "customer_name", *(F.col(name).alias(f"new_{name}") for name in values))
+    same = (F.col("_known") & F.col("customer_name").eqNullSafe(F.col("_old_name"))
+            & (F.col("new_total_orders") == F.col("old_total_orders")) & (F.col("new_total_revenue") == F.col("old_total_revenue")))
+    return (new.join(old, "customer_id", "left").where(~F.coalesce(same, F.lit(False)))
+            .select("customer_id", "customer_name", *(f"{version}_{name}" for name in values for version in ("old", "new"))))

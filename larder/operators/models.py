@@ -63,12 +63,10 @@ def assign_split(df: DataFrame, seed: int = 42, key: str = "customer_id",
     return df.withColumn("bucket", bucket).withColumn("split", split)
 
 
-def assign_fold(df: DataFrame, folds: int = 5, salt: str = "fold", key: str = "customer_id",
-                column: str = "fold") -> DataFrame:
-    """Adds a fold number 0..folds-1; the folds' counts of each label differ by at most one.
+def deal_places(df: DataFrame, salt: str = "fold", key: str = "customer_id", column: str = "place") -> DataFrame:
+    """Numbers the rows of each label from 0 in the order of a salted hash of the key.
 
-    The rows of a label are dealt out in turn in the order of a salted hash of the key. They are numbered within
-    ranges of the hash, after a count of the ranges before, so that no task sorts a whole label.
+    They are numbered within ranges of the hash, after a count of the ranges before, so that no task sorts a whole label.
     """
     rows = df.withColumn("_hash", hash_unit(F.col(key), salt)).withColumn("_range", F.expr(f"_hash div {HASH_RANGE}"))
     before = Window.partitionBy("label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,13 +74,29 @@ def assign_fold(df: DataFrame, folds: int = 5, salt: str = "fold", key: str = "c
               .select("label", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
     place = F.row_number().over(Window.partitionBy("label", "_range").orderBy("_hash", key)) - 1
     return (rows.withColumn("_place", place).join(F.broadcast(starts), ["label", "_range"])
-            .withColumn(column, ((F.col("_start") + F.col("_place")) % folds).cast("int"))
-            .select(*df.columns, column))
+            .withColumn(column, F.col("_start") + F.col("_place")).select(*df.columns, column))
+
+
+def assign_fold(df: DataFrame, folds: int = 5, salt: str = "fold", key: str = "customer_id",
+                column: str = "fold") -> DataFrame:
+    """Adds a fold number 0..folds-1: the rows of a label are dealt out in turn, so their counts differ by at most one."""
+    dealt = deal_places(df, salt, key, "_dealt")
+    return dealt.withColumn(column, (F.col("_dealt") % folds).cast("int")).select(*df.columns, column)
 
 
-def subset_rank(key: Column, salt: str = "subset") -> Column:
-    """A uniform number in [0, 1) per key; ``rank < f`` gives nested subsets as f grows."""
-    return hash_unit(key, salt).cast("double") / F.lit(4294967296.0)
+def training_subset(label_rows: dict[int, int], fold: int, fraction: float, folds: int = 5) -> Column:
+    """Picks ``fraction`` of each label's rows outside ``fold``, to within a row, from rows with a label and a dealt place.
+
+    ``label_rows`` is the number of rows per label. The rows come in the order of their places, so smaller fractions lie
+    inside larger ones.
+    """
+    place = F.col("place")
+    rank = place - F.floor((place + (folds - 1 - fold)) / folds)
+    chosen = F.lit(False)
+    for label, rows in label_rows.items():
+        outside = rows - (rows + folds - 1 - fold) // folds
+        chosen = chosen | ((F.col("label") == label) & (rank < round(fraction * outside)))
+    return (place % folds != fold) & chosen
 
 
 def _assembled(df: DataFrame, feature_cols) -> DataFrame:

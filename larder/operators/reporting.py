@@ -44,15 +44,21 @@ def _as_date(value):
     return dt.date.fromisoformat(str(value))
 
 
+def date_range(start=None, end=None) -> tuple[dt.date | None, dt.date | None]:
+    """Both ends as dates (text is ``YYYY-MM-DD``); a reversed range raises."""
+    start, end = _as_date(start), _as_date(end)
+    if start is not None and end is not None and start > end:
+        raise ValueError(f"start date {start} is after end date {end}")
+    return start, end
+
+
 def date_range_predicate(start=None, end=None, column: str = "order_date") -> Column:
     """``start <= d <= end`` with both ends inclusive; null dates always fail.
 
     An omitted end means no bound on that side, which equals the earliest or
     latest order date the dashboard would default to.
     """
-    start, end = _as_date(start), _as_date(end)
-    if start is not None and end is not None and start > end:
-        raise ValueError(f"start date {start} is after end date {end}")
+    start, end = date_range(start, end)
     d = F.col(column)
     cond = d.isNotNull()
     if start is not None:
@@ -259,3 +265,18 @@ def revenue_completeness(orders: DataFrame) -> DataFrame:
             .agg(money(F.col("total_amount")).alias("revenue"), within(0).alias("by_week_end"),
                  within(7).alias("after_7_days"), within(30).alias("after_30_days"),
                  F.max("arrival").alias("last_arrival")))
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders and revenue per month of order in two versions of the orders; orders without a date form a month of their own."""
+    versions = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+
+    def of(new: bool, value: Column) -> Column:
+        return F.when(F.col("_new") == new, value)
+
+    def revenue(new: bool) -> Column:
+        return F.coalesce(F.sum(of(new, F.col("total_amount"))), F.lit(0)).cast(MONEY_SUM)
+
+    return versions.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count(of(False, F.lit(1))).alias("orders_before"), F.count(of(True, F.lit(1))).alias("orders_after"),
+        revenue(False).alias("revenue_before"), revenue(True).alias("revenue_after"))

@@ -80,7 +80,22 @@ def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.top_customers(filtered_orders(spark, tables_dir), 10)
+    """The ten best customers of the narrowed view, summed per customer before matching customers."""
+    return top_customers_of(stored_orders(spark, tables_dir), stored_customers(spark, tables_dir),
+                            START_DATE, END_DATE, MIN_AMOUNT, MIN_ORDERS)
+
+
+def top_customers_of(orders: DataFrame, customers: DataFrame, start_date=None, end_date=None, min_amount=None,
+                     min_orders=None, k: int = 10) -> DataFrame:
+    """The best ``k`` known customers by revenue of the orders that pass the filters.
+
+    Orders are only aggregated. The join with the customers sees one row per customer on both sides; an inner join, as a semi
+    join would be pushed below the aggregate.
+    """
+    revenue = reporting.revenue_by_customer(reporting.filter_spent(orders, start_date, end_date, min_amount))
+    enough = revenue.where(F.col("orders") >= (1 if min_orders is None else int(min_orders)))
+    known = enough.join(customers.select("customer_id").distinct(), "customer_id").select("customer_id", "revenue")
+    return reporting.top_by_revenue(known, k)
 
 
 def dashboard_weekly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,18 +190,27 @@ def approx_weekly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.approx_weekly_customers(joined_orders(spark, tables_dir))
 
 
-def save_view(store: TableStore, name: str, orders: DataFrame, customers: DataFrame, start_date=None, end_date=None,
-              min_amount=None, min_orders=None) -> tuple:
-    """Write one dashboard view's tables and return its line of the overview.
+def write_view(store: TableStore, name: str, filtered: DataFrame) -> DataFrame:
+    """Write what one dashboard view shows and return its orders as read back.
 
-    The filtered orders, the top ten customers and the weekly revenue become the tables
-    ``view_<name>_orders``, ``view_<name>_top_customers`` and ``view_<name>_weekly_revenue``.
+    The filtered orders, their headline numbers, the top ten customers and the weekly revenue become the tables
+    ``view_<name>_orders``, ``view_<name>_summary``, ``view_<name>_top_customers`` and ``view_<name>_weekly_revenue``.
     """
-    filtered = filter_order_table(orders, customers, start_date, end_date, min_amount, min_orders)
     store.write(filtered, f"view_{name}_orders")
     filtered = store.read(f"view_{name}_orders")
+    store.write(reporting.summary_metrics(filtered), f"view_{name}_summary")
     store.write(reporting.top_customers(filtered, 10), f"view_{name}_top_customers")
     store.write(reporting.weekly_revenue(filtered), f"view_{name}_weekly_revenue")
+    return filtered
+
+
+def save_view(store: TableStore, name: str, orders: DataFrame, customers: DataFrame, start_date=None, end_date=None,
+              min_amount=None, min_orders=None) -> tuple:
+    """Write one dashboard view's tables and return its line of the overview.
+
+    See ``write_view`` for the tables.
+    """
+    filtered = write_view(store, name, filter_order_table(orders, customers, start_date, end_date, min_amount, min_orders))
     bounds = reporting.filter_bounds(orders, start_date, end_date, min_amount, customers).first()
     return (name, start_date or bounds["min_date"], end_date or bounds["max_date"], bounds["max_amount"],
             bounds["max_orders"], *reporting.summary_metrics(filtered).first())

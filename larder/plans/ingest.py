@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.operators import audits, cleaning, reporting
 from larder.operators import features as feat
+from larder.plans import dashboard
 from larder.sources.csv import read_export_csv
-from larder.sources.store import TableStore
+from larder.sources.store import Merge, TableStore
 from larder.sources.tables import customer_export, order_export, stored_customers, stored_orders
 
 
@@ -114,24 +115,71 @@ def upsert_orders_from_file(spark: SparkSession, tables_dir: str, store: TableSt
     return store.read("orders")
 
 
+def merge_orders(store: TableStore, orders: DataFrame) -> Merge:
+    """Merge cleaned orders by id into the orders table, which is kept by month."""
+    return store.merge_by_month(orders, "orders", schemas.ORDERS, "order_id", "order_date")
+
+
+def restated_order_months(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the order export into the stored orders, kept by month, and show how it restates each changed month's revenue."""
+    store = store or TableStore.for_session(spark)
+    store.write_by_month(stored_orders(spark, tables_dir), "orders", schemas.ORDERS, "order_date")
+    merge = merge_orders(store, cleaned_orders(spark, tables_dir))
+    return reporting.restated_months(merge.before, merge.after)
+
+
+def ingest_then_dashboard(spark: SparkSession, tables_dir: str, start_date="2024-04-01", end_date="2024-09-30",
+                          min_amount=1000, min_orders=3, store: TableStore | None = None) -> DataFrame:
+    """Load both exports, then show the dashboard for the user's filters from the fresh tables.
+
+    The orders are kept by month, so that the view opens only the months between its dates. Its orders, headline numbers, top
+    customers and weekly revenue are written as the tables ``view_fresh_...``; the orders are returned.
+    """
+    store = store or TableStore.for_session(spark)
+    start_date, end_date = reporting.date_range(start_date, end_date)
+    store.write(cleaned_customers(spark, tables_dir), "customers", schemas.CUSTOMERS)
+    store.write_by_month(cleaned_orders(spark, tables_dir), "orders", schemas.ORDERS, "order_date")
+    view = dashboard.filter_order_table(store.read("orders", start_date, end_date), store.read("customers"),
+                                        start_date, end_date, min_amount, min_orders)
+    return dashboard.write_view(store, "fresh", view)
+
+
+def feature_table_refresh(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge both exports into the stored tables, rebuild the feature table and list the customers whose features changed.
+
+    The stored tables are those of an earlier refresh if ``store`` holds them, else those in ``tables_dir``.
+    """
+    earlier = store is not None and store.exists("orders") and store.exists("customers")
+    store = store or TableStore.for_session(spark)
+    if not earlier:
+        store.write(stored_customers(spark, tables_dir), "customers", schemas.CUSTOMERS)
+        store.write_by_month(stored_orders(spark, tables_dir), "orders", schemas.ORDERS, "order_date")
+    before = feat.build_customer_features(store.read("customers"), store.read("orders")).table.checkpoint()
+    merged = cleaning.upsert_by_key(store.read("customers"), cleaned_customers(spark, tables_dir), "customer_id")
+    store.write(merged, "customers", schemas.CUSTOMERS)
+    merge_orders(store, cleaned_orders(spark, tables_dir))
+    after = feat.build_customer_features(store.read("customers"), store.read("orders")).table
+    store.write(after, "customer_data", schemas.CUSTOMER_DATA)
+    return feat.changed_features(before, store.read("customer_data"))
+
+
 def monthly_order_loads(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the order export month by month, and report the dashboard's headline numbers after every load.
 
     The files of one month, named ``orders_YYYYMM...``, are cleaned on their own and merged into the orders table
-    that the month before left. Only the names of the months reach the driver.
+    that the load before left. The table is kept by month of order, and a load rewrites only the months it changes. Only the
+    names of the months reach the driver.
     """
     store = store or TableStore.for_session(spark)
     customers = upsert_customers_from_file(spark, tables_dir, store)
     export, month = order_export(spark, tables_dir), F.substring("src_file", 1, len("orders_YYYYMM"))
-    orders, lines = stored_orders(spark, tables_dir), []
+    store.write_by_month(stored_orders(spark, tables_dir), "orders", schemas.ORDERS, "order_date")
+    lines = []
     for load, in export.select(month.alias("load")).distinct().orderBy("load").collect():
         files = export.where(F.col("src_file").startswith(load) & (month == load))
-        merged = schemas.conform(cleaning.ingest_orders(cleaning.typed_order_rows(files)), schemas.ORDERS).checkpoint()
-        replaced = merged.join(orders.select("order_id"), "order_id", "left_semi").count()
-        store.write(cleaning.upsert_by_key(orders, merged, "order_id"), "orders", schemas.ORDERS)
-        orders = store.read("orders")
-        view = reporting.default_view(reporting.join_orders_customers(orders, customers))
-        lines.append((load, merged.count() - replaced, replaced, *reporting.summary_metrics(view).first()))
+        merge = merge_orders(store, cleaning.ingest_orders(cleaning.typed_order_rows(files)))
+        view = reporting.default_view(reporting.join_orders_customers(store.read("orders"), customers))
+        lines.append((load, merge.added, merge.replaced, *reporting.summary_metrics(view).first()))
     return spark.createDataFrame(lines, "load string, orders_added bigint, orders_replaced bigint, "
                                         "total_revenue decimal(28,2), unique_customers bigint, total_orders bigint")
 

@@ -158,12 +158,14 @@ def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learning_curve_rows(data: DataFrame, fractions=CURVE_FRACTIONS, folds: int = 5, c: float = 1.0):
     """Per fraction: mean training rows, mean train accuracy and mean held-out accuracy.
 
-    Subsets are nested (a row in the 10% subset is in every larger one); all
+    Subsets are nested (a row in the 10% subset is in every larger one) and hold their fraction of each label; all
     25 fits share each Newton iteration's scan.
     """
-    data = models.assign_fold(data, folds).withColumn("_u", models.subset_rank(F.col("customer_id"))).checkpoint()
-    fold, u = F.col("fold"), F.col("_u")
-    tasks = [models.LogisticTask(f"{f}:{k}", (fold != k) & (u < f), c) for f in fractions for k in range(folds)]
+    data = models.deal_places(data).checkpoint()
+    fold = F.col("place") % folds
+    label_rows = {row.label: row["count"] for row in data.groupBy("label").count().collect()}
+    tasks = [models.LogisticTask(f"{f}:{k}", models.training_subset(label_rows, k, f, folds), c)
+             for f in fractions for k in range(folds)]
     fits = models.fit_logistic_many(data, tasks)
     checks = []
     for t in tasks:
@@ -256,13 +258,14 @@ class GridResult:
     gate: GateResult
 
 
-def grid_search_forest(data: DataFrame, grid=GRID, folds: int = 5, parallelism: int = 8) -> GridResult:
+def grid_search_forest(data: DataFrame, grid=None, folds: int = 5, parallelism: int = 8) -> GridResult:
     """Five-fold search over the forest settings on the train split, then a refit of the best.
 
     The best setting has the highest mean accuracy; ties go to fewer trees,
     then smaller depth, then smaller leaves. It is refitted on the whole
-    train split, scored on validation, and on test only if validation passes.
+    train split, scored on validation, and on test only if validation passes. The settings default to GRID.
     """
+    grid = grid or GRID
     train = models.in_fixed_order(models.assign_fold(_train(data), folds)).checkpoint(eager=True)
     assembled = models._assembled(train, models.FEATURES)
     rf = models.random_forest()

@@ -1,15 +1,12 @@
 """Incremental ingest of the daily order export files, and weekly revenue kept
 up to date as they arrive.
 
-Ingest (``start_order_ingest``): export files are read as a stream of whole
-files in arrival order (file-name order, as the exports are produced). Lines
+Ingest (``start_order_ingest``): every micro-batch takes the export files that have landed since the last one. Lines
 are parsed as in the batch ingest; lines with a negative or null amount or
-without a customer id are dropped. Per order id the first surviving line in
-file order is kept for good: the kept ids live in Spark's state store
-(``applyInPandasWithState`` keyed by order id, null ids forming one group),
-so later lines of a kept id - late corrections included - are ignored. Kept
-rows go to a Parquet file sink, whose log together with the checkpoint makes
-every file count exactly once across stops and restarts.
+without a customer id are dropped. Per order id the batch's first surviving line in
+file order is kept, unless the orders table has the id already (null ids count as one id), so
+later lines of a kept id - late corrections included - are ignored. The orders table itself is the memory of kept ids. That also
+makes a repeated batch harmless: what it had written before it was interrupted is not written again.
 
 Weekly revenue (``start_weekly_revenue``): the kept rows are read back as a
 stream and summed per Monday-to-Sunday week. The state is one row per week, so it
@@ -22,71 +19,55 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from larder.operators.cleaning import typed_order_rows
 from larder.functions.calendar import week_ending_sunday
+from larder.operators.cleaning import keep_first_per_key, typed_order_rows
 from larder.schemas import MONEY_SUM
 
 EXPORT_SCHEMA = ("src_line bigint, id string, customer_id string, total_amount string, "
                  "created_at string, status string, courier_note string, src_file string")
 KEPT_SCHEMA = ("order_id bigint, total_amount decimal(18,2), order_date date, customer_id bigint, "
                "src_file string, src_line bigint")
-KEPT_STATE_SCHEMA = "kept boolean"
 # Restored or copied files keep old modification times and must still be read.
 ANY_AGE = "36500d"
 
 
-def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 50) -> DataFrame:
-    """Lines of the export files landing in ``landing_dir``, oldest files first.
+def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the export files landing in ``landing_dir``.
 
     Each export file lands in its own folder ``src_file=<name>``, so the file
-    name comes back as a column.
+    name comes back as a column. Without ``files_per_trigger`` a batch takes all files that have landed, whose order is then
+    that of their names. With it, batches take the files in the order of their modification times.
     """
-    return (spark.readStream.schema(EXPORT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
-            .option("maxFileAge", ANY_AGE)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(EXPORT_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
+    return reader.parquet(landing_dir)
 
 
-def _first_line_per_order(key, batches, state):
-    """Emit an order id's first line in file order the first time the id has a valid line.
+def first_valid_lines(lines: DataFrame) -> DataFrame:
+    """Per order id the first line, in file order, with a customer and an amount of at least 0."""
+    valid = typed_order_rows(lines).where("total_amount >= 0 and customer_id is not null")
+    return keep_first_per_key(valid, "order_id").select(
+        "order_id", "total_amount", F.to_date("created_at").alias("order_date"), "customer_id", "src_file", "src_line")
 
-    Only the first line so far is held, as all lines without an id are one group.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = None
-    for batch in batches:
-        first = pd.concat([first, batch]).sort_values(["src_file", "src_line"], kind="mergesort").head(1)
-    if first is None or first.empty:
-        return
-    state.update((True,))
-    yield first[["order_id", "total_amount", "order_date", "customer_id", "src_file", "src_line"]]
-
-
-def kept_order_lines(lines: DataFrame) -> DataFrame:
-    """The streaming plan: parse, drop invalid lines, keep the first line per order id for good."""
-    typed = typed_order_rows(lines)
-    valid = typed.where(F.col("total_amount").isNotNull() & (F.col("total_amount") >= 0)
-                        & F.col("customer_id").isNotNull())
-    rows = valid.select("order_id", "total_amount", F.to_date("created_at").alias("order_date"),
-                        "customer_id", "src_file", "src_line")
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _first_line_per_order, KEPT_SCHEMA, KEPT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def append_new_orders(orders_dir: str, lines: DataFrame) -> None:
+    """Add the first valid line of every order id that the orders table doesn't have yet."""
+    known = lines.sparkSession.read.schema(KEPT_SCHEMA).parquet(orders_dir).select(F.col("order_id").alias("known_id"))
+    new = first_valid_lines(lines).join(known, F.col("order_id").eqNullSafe(F.col("known_id")), "left_anti")
+    new.write.mode("append").parquet(orders_dir)
 
 
 def start_order_ingest(spark: SparkSession, landing_dir: str, orders_dir: str, checkpoint_dir: str,
-                       files_per_trigger: int = 50, available_now: bool = True):
-    """Start the ingest stream; kept rows are appended to ``orders_dir``."""
-    kept = kept_order_lines(export_file_stream(spark, landing_dir, files_per_trigger))
-    writer = (kept.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", orders_dir))
+                       files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the ingest stream; kept rows are appended to ``orders_dir``, a Parquet table that only this stream writes."""
+    spark.createDataFrame([], KEPT_SCHEMA).write.mode("ignore").parquet(orders_dir)
+    writer = (export_file_stream(spark, landing_dir, files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda lines, _: append_new_orders(orders_dir, lines)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

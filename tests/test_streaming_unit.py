@@ -50,3 +50,21 @@ def test_ingest_resumes_and_weekly_counts_late_lines(spark, scratch_dir):
     order_stream.start_weekly_revenue(spark, orders, weekly_dir, os.path.join(scratch_dir, "ck-weekly")).awaitTermination()
     weekly = sorted(tuple(r) for r in order_stream.WeeklyChangelog(spark, weekly_dir).current().collect())
     assert weekly == [(dt.date(2024, 1, 7), Decimal("75.00"), 4)]
+
+
+def test_first_line_follows_file_names_not_modification_times(spark, scratch_dir):
+    landing, orders = (os.path.join(scratch_dir, name) for name in ("landing", "orders"))
+    for i, name in enumerate(sorted(FILES)):
+        _land(spark, landing, [name], 9_000 - i)
+    order_stream.start_order_ingest(spark, landing, orders, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    got = {r.order_id: r.total_amount for r in order_stream.read_orders(spark, orders).collect()}
+    assert got == {None: Decimal("5.00"), 1: Decimal("10.00"), 2: Decimal("40.00"), 4: Decimal("20.00")}
+
+
+def test_a_repeated_batch_adds_nothing(spark, scratch_dir):
+    """As after a stop between writing a batch's rows and recording its end."""
+    landing, orders = (os.path.join(scratch_dir, name) for name in ("landing", "orders"))
+    _land(spark, landing, sorted(FILES), 1_000)
+    for attempt in ("first", "second"):
+        order_stream.start_order_ingest(spark, landing, orders, os.path.join(scratch_dir, attempt)).awaitTermination()
+    assert order_stream.read_orders(spark, orders).count() == 4
