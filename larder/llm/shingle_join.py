@@ -10,10 +10,10 @@ wanted similarity matter, so the product is cut down without losing any:
 * A pair is dropped when its sizes, or its overlap so far plus what remains of the
   shorter document, cannot reach the similarity.
 
-The product runs in blocks. The first multiplies only the first and the last
-document of each n-gram with the others, which already ties most of a large group of near
-copies together; the second multiplies what was left out of the groups with a few more documents of each
-n-gram; the last takes all pairs that are not connected yet. What stays is checked on the whole
+The product runs in two blocks. The first multiplies each n-gram's documents only with the one that has the fewest rarer n-grams,
+the likely original of its near copies, which ties most of a group together. The second takes the pairs that are not connected
+yet. Where two documents meet at their first common n-gram, all that they can share stands behind it in both; n-grams at which too
+little is left are skipped before anything is paired. What stays is checked on the whole
 sets, after a look at small min-hash sketches, which a pair of the wanted similarity passes but for a chance
 of less than one in a billion.
 """
@@ -33,7 +33,6 @@ from larder.llm.text_arrays import mix, shingle_hashes, text_slices, word_hashes
 ORDER_BITS = 18
 SKETCH_SLOTS = 64
 SKETCH_SHARE = 0.4
-MORE_PIVOTS = 6
 _SET_TYPE = "doc_id long, n int, set_key long, grams array<long>, sketch array<int>"
 
 
@@ -107,66 +106,49 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
     return ((slots << np.uint64(20)) + (grams[smallest] >> np.uint64(6)) % np.uint64(1 << 20)).astype(np.uint32)
 
 
-def _shared_incidence(sets: DataFrame) -> DataFrame:
-    """The matrix's entries in columns that several documents share, with each column's first and last document."""
-    entries = sets.select("id", "n", F.posexplode("grams").alias("place", "gram"))
-    columns = (entries.groupBy("gram").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-               .where("first_id < last_id"))
-    return entries.join(columns, "gram").checkpoint()
+def _enough_left(a: str, b: str, percent: int) -> str:
+    """Whether two documents whose first common n-gram stands at these places can still be similar enough."""
+    left = f"least({a}.n - {a}.place, {b}.n - {b}.place)"
+    return (f"{left} * {100 + percent} >= ({a}.n + {b}.n) * {percent}"
+            f" and least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {percent}")
+
+
+def _similar_enough(meetings: DataFrame, a: str, b: str, percent: int) -> DataFrame:
+    """Pairs a, b whose common n-grams so far, with all that is left behind the last of them, reach the similarity."""
+    left = F.expr(f"least({a}.n - {a}.place, {b}.n - {b}.place)")
+    return (meetings.groupBy(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b"))
+            .agg((F.count("*") + F.min(left) - 1).alias("most"), F.max(F.expr(f"{a}.n + {b}.n")).alias("sizes"))
+            .where(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("a", "b"))
 
 
 def _links(documents: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     sketches = sets.select("id", "sketch")
-    entries = _shared_incidence(sets)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(documents, sketches, pairs, percent, words)
-
-    ends = F.explode(F.array_distinct(F.array("first_id", "last_id")))
-    links = verified(_pivot_pairs(entries.select("id", "n", ends.alias("pivot")), percent))
-
-    parts = _with_parts(entries, links)
-    grams = parts.groupBy("gram").agg(
-        F.min("part").alias("main"), F.max("part").alias("other"),
-        F.array(*(F.min_by("id", F.xxhash64("id", F.lit(seed))) for seed in range(MORE_PIVOTS))).alias("pivots")).where("main < other")
-    left_out = parts.join(grams, "gram").where("part <> main")
-    links = links.union(verified(_pivot_pairs(
-        left_out.select("id", "n", F.explode(F.array_distinct("pivots")).alias("pivot")), percent))).checkpoint()
-
-    parts = _with_parts(entries, links)
-    main = (parts.groupBy("gram").agg(F.min("part").alias("main"), F.max("part").alias("other"))
-            .where("main < other").select("gram", "main"))
-    parts = parts.join(main, "gram")
-    open_pairs = (parts.where("part <> main").alias("l").join(parts.alias("r"), "gram")
-                  .where("l.part <> r.part and (r.part = r.main or l.id < r.id)")
-                  .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-                  .groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-                  .agg((F.count("*") + F.min(F.least(F.expr("l.n - l.place"), F.expr("r.n - r.place"))) - 1).alias("most"),
-                       F.max(F.expr("l.n + r.n")).alias("sizes"))
-                  .where(F.col("most") * (100 + percent) >= F.col("sizes") * percent)
-                  .select("a", "b"))
-    return links.union(verified(open_pairs))
-
-
-def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a document and a pivot of its n-grams that share a third or more of the rare n-grams."""
-    return (entries.where("id <> pivot")
-            .groupBy(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-            .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
-            .where(F.col("shared") * 300 >= F.col("n") * (100 - percent)).select("a", "b"))
-
-
-def _with_parts(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The matrix's entries with the component that each document belongs to so far."""
-    component = connected_components(links)
-    return (entries.join(component, F.col("id") == F.col("node"), "left")
-            .select("gram", "id", "n", "place", F.coalesce("component", "id").alias("part")).checkpoint())
+    entries = sets.select("id", "n", F.posexplode("grams").alias("place", "gram"))
+    columns = (entries.groupBy("gram").agg(F.count("*").alias("documents"), F.min(F.struct("place", "id", "n")).alias("pivot"))
+               .where("documents > 1").drop("documents"))
+    entries = entries.join(columns, "gram").checkpoint()
+    first = entries.alias("l").where("l.id <> l.pivot.id").where(_enough_left("l", "l.pivot", percent))
+    links = _verified(documents, sketches, _similar_enough(first, "l", "l.pivot", percent), percent, words)
+
+    parts = (entries.join(connected_components(links), F.col("id") == F.col("node"), "left")
+             .select("gram", "id", "n", "place", F.coalesce("component", "id").alias("part"),
+                     (F.col("id") == F.col("pivot.id")).alias("is_pivot")).checkpoint())
+    mixed = (parts.groupBy("gram").agg(F.max(F.when(F.col("is_pivot"), F.col("part"))).alias("main"), F.min("n").alias("least_n"),
+                                       F.min("part").alias("one"), F.max("part").alias("other"))
+             .where("one < other").select("gram", "main", "least_n"))
+    # The smallest partner a document can have here, by its own size and by those of the n-gram's documents.
+    partner = F.greatest(F.col("least_n"), F.ceil(F.col("n") * percent / 100))
+    open_ = (parts.join(mixed, "gram")
+             .where((F.col("n") - F.col("place")) * (100 + percent) >= (F.col("n") + partner) * percent).checkpoint())
+    second = (open_.where("part <> main").alias("l").join(open_.alias("r"), "gram")
+              .where("l.part <> r.part and (r.part = r.main or l.id < r.id)").where(_enough_left("l", "r", percent)))
+    return links.union(_verified(documents, sketches, _similar_enough(second, "l", "r", percent), percent, words))
 
 
 def _verified(documents: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     common = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    pairs = pairs.distinct().checkpoint()
+    pairs = pairs.checkpoint()
     sketches = sketches.join(counted_ids(_members(pairs)), F.col("id") == F.col("doc_id"), "left_semi")
     pairs = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
              .where(common >= SKETCH_SHARE * F.least(F.size("sketch_a"), F.size("sketch_b")))
