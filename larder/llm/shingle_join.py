@@ -61,6 +61,27 @@ def shingle_groups(documents: DataFrame, percent: int = 90, words: int = 3) -> D
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def drop_near_copies(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """Keep one row of each group of texts that ``shingle_groups`` connects: the one with the smallest doc_id.
+
+    Texts are compared, not ids, so rows that share a doc_id or have none are judged by their own text, and of repeated rows one
+    stays. A text without words is only a copy of the same text; a null text counts as empty. All columns are kept.
+    """
+    keyed = documents.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = keyed.groupBy("doc_id", "_text_key").agg(F.count("*").alias("copies")).checkpoint()
+    groups = shingle_groups(keyed.select(F.col("_text_key").alias("doc_id"), "text"), percent, words)
+    groups = groups.select(F.col("doc_id").alias("_text_key"), "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_text_key")
+    grouped = rows.join(groups, "_text_key").withColumn("place", place)
+    first = grouped.groupBy("component_id").agg(F.min("place").alias("first"))
+    judged = (grouped.join(first, "component_id").where("place <> first or copies > 1")
+              .select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key"), F.expr("place <> first").alias("goes")).checkpoint())
+    same = (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    repeated = counted_ids(judged.where("not goes"))
+    clear = keyed.join(counted_ids(judged), same, "left_anti")
+    return clear.union(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])).select(documents.columns)
+
+
 def _slots(batch: pa.RecordBatch, words: int):
     """Slots of all shingles; those that run over the end of a text only blur the order a little."""
     for part in text_slices(batch.column("text")):

@@ -77,7 +77,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
 
     pairs = (labelled.where(learns).mapInArrow(_runs, "toxic int, run long, before long, word long").distinct()
              .groupBy("before", "word").agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")).checkpoint())
-    model = _likelihood_ratios(pairs, word_contexts(documents).checkpoint(), discount)
+    model = _likelihood_ratios(pairs, documents, discount)
     held = (_differences(labelled.where(~learns), model).join(texts, "text_key")
             .select("difference", "words", "toxic").checkpoint())
     if held.select("toxic").distinct().count() == 2:
@@ -85,10 +85,16 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
     return model
 
 
-def word_contexts(documents: DataFrame) -> DataFrame:
-    """After how many different words each word occurs in all documents: word, contexts."""
-    return (documents.select("text").mapInArrow(_contexts, "before long, word long").distinct()
-            .groupBy("word").agg(F.count("*").alias("contexts")))
+def word_contexts(documents: DataFrame, words: DataFrame | None = None) -> DataFrame:
+    """After how many different words each word (of the column word of ``words``, else any) occurs in all documents: word, contexts."""
+    places = _word_places(documents)
+    if words is not None:
+        places = places.join(words, "word", "left_semi")
+    return places.distinct().groupBy("word").agg(F.count("*").alias("contexts"))
+
+
+def _word_places(documents: DataFrame) -> DataFrame:
+    return documents.select("text").mapInArrow(_contexts, "before long, word long")
 
 
 def _contexts(batches):
@@ -114,8 +120,11 @@ def _runs(batches):
                 ["toxic", "run", "before", "word"])
 
 
-def _likelihood_ratios(pairs: DataFrame, contexts: DataFrame, discount: float) -> ToxicityModel:
-    """The models' tables from ``pairs`` (before, word and its counts n0 and n1 by class) and ``contexts`` (word, contexts)."""
+def _likelihood_ratios(pairs: DataFrame, documents: DataFrame, discount: float) -> ToxicityModel:
+    """The models' tables from ``pairs`` (before, word and its counts n0 and n1 by class) and the contexts of words in ``documents``.
+
+    Only words above the discount use their contexts, so only theirs are counted; of all others a sketch gives the number.
+    """
     def kept(count: str) -> Column:
         return F.greatest(F.col(count) - discount, F.lit(0.0))
 
@@ -124,8 +133,9 @@ def _likelihood_ratios(pairs: DataFrame, contexts: DataFrame, discount: float) -
     sums = words.agg(*(F.sum(x) for x in ("n0", "n1")), *(F.sum(kept(x)) for x in ("n0", "n1"))).first()
     total = [max(count or 0, 1) for count in sums[:2]]
     left = [1 - (own or 0.0) / every for own, every in zip(sums[2:], total, strict=True)]
-    places = float(contexts.agg(F.sum("contexts")).first()[0] or 1)
-    words = words.where(exceeds).join(contexts, "word").select(
+    places = float(_word_places(documents).agg(F.approx_count_distinct(F.xxhash64("before", "word"), 0.01)).first()[0] or 1)
+    words = words.where(exceeds)
+    words = words.join(word_contexts(documents, counted_ids(words.select("word"))), "word").select(
         "word", *((kept(f"n{c}") / total[c] + left[c] * F.col("contexts") / places).alias(f"word{c}") for c in (0, 1))).checkpoint()
 
     before = (pairs.groupBy("before").agg(*(F.sum(f"n{c}").alias(f"all{c}") for c in (0, 1)),
