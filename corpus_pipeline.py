@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import language_mixture, mixing, personal_data, piece_codec, shingle_join
-from larder.llm.joins import counted_ids
 from larder.session import checkpoint_root, new_run_id
 from larder.sources.tables import read_table
 
@@ -28,9 +27,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = shingle_join.shingle_groups(documents, SAME_PERCENT, SHINGLE_WORDS)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(counted_ids(copies), "doc_id", "left_anti").select(documents.columns)
+    return shingle_join.drop_near_copies(documents, SAME_PERCENT, SHINGLE_WORDS)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
