@@ -86,11 +86,15 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
 
 
 def word_contexts(documents: DataFrame, words: DataFrame | None = None) -> DataFrame:
-    """After how many different words each word (of the column word of ``words``, else any) occurs in all documents: word, contexts."""
+    """After how many different words each word (of the column word of ``words``, else any) occurs in all documents: word, contexts.
+
+    Sketches estimate the numbers to within some percent, so that the pairs of words stay where they are. Both
+    classes share them, so an error hardly moves a score.
+    """
     places = _word_places(documents)
     if words is not None:
         places = places.join(words, "word", "left_semi")
-    return places.distinct().groupBy("word").agg(F.count("*").alias("contexts"))
+    return places.groupBy("word").agg(F.approx_count_distinct("before", 0.05).alias("contexts"))
 
 
 def _word_places(documents: DataFrame) -> DataFrame:
