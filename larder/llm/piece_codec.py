@@ -85,9 +85,11 @@ class PieceCodec:
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of the likeliest segmentation, in groups, each as soon as it is final.
 
-        Of equally likely ones the one whose last piece starts first wins.
+        Of equally likely ones the one whose last piece starts first wins. Where the paths have not met, as in a long run of one
+        character, they are compared again only once twice as many characters are waiting.
         """
         pieces, longest = self.pieces, self.longest
+        waiting = 8 * longest
         base, reach = 0, 0
         best: list[float] = [0.0]
         back: list[tuple[int, tuple[int, ...]]] = [(0, ())]
@@ -95,12 +97,13 @@ class PieceCodec:
             if start == reach > base:
                 yield self._path(back, start - base)
                 base, best, back = start, [0.0], [(0, ())]
-            elif start - base >= 8 * longest:
+            elif start - base >= waiting:
                 final = self._common(back, max(1, start - base - longest + 1), start - base)
                 if final:
                     yield self._path(back, final)
                     base, best = base + final, best[final:]
                     back = [(max(0, before - final), ids) for before, ids in back[final:]]
+                waiting = max(8 * longest, 2 * (start - base))
             here = start - base
             score = best[here]
             for end in range(start + 1, min(start + longest, len(text)) + 1):
@@ -239,6 +242,8 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(ids))),
                      pa.array(counts), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "round_trip"])
                 first += len(texts)
+        # The worker goes on to other tasks, which shouldn't find its memory full of words.
+        codec.memory.clear()
 
     return (documents.selectExpr("cast(doc_id as long) as doc_id", "text")
             .mapInArrow(encode, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"))
