@@ -14,10 +14,13 @@ next valid line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import (nullify_missing, parse_decimal_text, parse_integer_text,
+from larder.functions.parsing import (is_missing, nullify_missing, parse_decimal_text, parse_integer_text,
                                       parse_timestamp_text)
 
 FILE_ORDER = ("src_file", "src_line")
@@ -36,6 +39,67 @@ def typed_order_rows(export: DataFrame) -> DataFrame:
         parse_timestamp_text("created_at", "created_at").alias("created_at"))
 
 
+def load_readable_orders(export: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders table from the readable lines of the export, and every line that is not in it, with its reason.
+
+    A line is unreadable if a value is neither missing nor parses. Such lines are set aside before the rules of
+    ``ingest_orders`` look at the others. A repeated line names the loaded line of its order id. Each id has one such line to
+    meet, so adaptive execution can split an id with very many lines.
+    """
+    raw = ("id", "customer_id", "total_amount", "created_at")
+    typed = {"order_id": parse_integer_text("id", None), "customer_id": parse_integer_text("customer_id", None),
+             "total_amount": parse_decimal_text("total_amount", 18, 2, None), "created_at": parse_timestamp_text("created_at", None)}
+    readable = reduce(and_, (is_missing(text) | value.isNotNull() for text, value in zip(raw, typed.values(), strict=True)))
+    lines = export.select(
+        "src_file", F.col("src_line").cast("bigint").alias("src_line"), F.monotonically_increasing_id().alias("line"),
+        F.struct(*raw).alias("raw"), readable.alias("readable"), *(value.alias(name) for name, value in typed.items())).checkpoint()
+
+    passes = sign_rule_predicate(has_negative(lines.where("readable")))
+    lines = lines.withColumn("reason", F.when(~F.col("readable"), "unreadable_value").when(~passes, "negative_or_null_amount")
+                             .when(F.col("customer_id").isNull(), "missing_customer_id"))
+    valid = lines.where("reason is null")
+    loaded = keep_first_per_key(valid.select("src_file", "src_line", "line", *typed), "order_id", (*FILE_ORDER, "line")).checkpoint()
+    kept = loaded.select(F.col("order_id").alias("kept_id"), F.col("src_file").alias("kept_file"),
+                         F.col("src_line").alias("kept_line"), F.col("line").alias("kept"))
+    repeated = (valid.join(kept, F.col("order_id").eqNullSafe(F.col("kept_id"))).where("line <> kept")
+                .withColumn("reason", F.lit("duplicate_key")))
+    left_out = lines.where("reason is not null").unionByName(repeated, allowMissingColumns=True)
+    return (loaded.select("order_id", "total_amount", F.to_date("created_at").alias("order_date"), "customer_id"),
+            left_out.select("src_file", "src_line", "raw.*", "reason", "kept_file", "kept_line"))
+
+
+def order_versions(typed: DataFrame) -> DataFrame:
+    """Each order's history from typed order lines: consecutive equal lines in file order are one version.
+
+    ``valid_from`` is the export day of a version's first line, ``valid_to`` that of the next version. Lines without an order id
+    have no history. The lines of one file are collapsed before those of different files meet, so an order
+    that every file repeats brings one row a file.
+    """
+    values = ["customer_id", "total_amount", "created_at"]
+
+    def runs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        same = F.lag(F.struct(*values)).over(in_order).eqNullSafe(F.struct(*values))
+        numbered = rows.withColumn("starts", F.when(same, 0).otherwise(1)).withColumn("version", F.sum("starts").over(in_order))
+        first = F.min(F.struct(F.col("src_file").alias("file"), F.col("src_line").alias("line"))).alias("first")
+        return (numbered.groupBy(*keys, "version", *values).agg(first, F.sum("lines").alias("lines"))
+                .select("order_id", "version", *values, F.col("first.file").alias("src_file"),
+                        F.col("first.line").alias("src_line"), "lines"))
+
+    lines = typed.where("order_id is not null").withColumn("lines", F.lit(1))
+    per_file = runs(lines, ["order_id", "src_file"], ["src_line"])
+    versions = runs(per_file, ["order_id"], ["src_file", "src_line"]).withColumn("valid_from", export_day("src_file"))
+    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("version"))
+    return versions.select("order_id", F.col("version").cast("int").alias("version"), *values, "valid_from",
+                           following.alias("valid_to"), F.col("lines").cast("long").alias("lines"))
+
+
+def export_day(src_file: str):
+    """The day in the name of an export file, such as ``orders_20240131.csv``; null if there is none."""
+    pattern = "orders_([0-9]{4})([0-9]{2})([0-9]{2})"
+    return F.concat_ws("-", *(F.regexp_extract(src_file, pattern, part) for part in (1, 2, 3))).try_cast("date")
+
+
 def typed_customer_rows(export: DataFrame) -> DataFrame:
     """Customer export lines: id parsed, name kept exactly unless it is a missing token."""
     return export.select(

@@ -6,6 +6,7 @@ Each metric is one aggregate of conditional counts, then unpivoted with
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +91,13 @@ def validation_gate(by_split: DataFrame, threshold: float = 0.7) -> DataFrame:
     passed = F.coalesce(F.col("validation_accuracy") >= F.lit(threshold), F.lit(False))
     return wide.select("validation_accuracy", passed.alias("passed"),
                        F.when(passed, F.col("_test")).alias("test_accuracy"))
+
+
+def area_under_roc(scored: DataFrame, label: str = "label", score: str = "probability") -> float | None:
+    """The share of pairs of a row with label 1 and one with 0 where the first scores higher, equal scores counting half.
+
+    Null without such a pair. Every distinct score is a threshold, so the result is exact.
+    """
+    if scored.select(label).distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=score, numBins=0).evaluate(scored)

@@ -17,6 +17,7 @@ Only a handful of values and the per-range counts ever leave the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 
 from pyspark.ml.feature import Bucketizer
@@ -40,6 +41,25 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), values_per_r
     With the n values sorted and numbered 0 to n-1, the p-quantile is the
     value at position p*(n-1), interpolated linearly between neighbours.
     Returns floats, or None for each p when there are no values.
+    """
+    total, values = values_at_ranks(
+        df, column, lambda n: {r for lo, hi, _ in _rank_positions(n, probs) for r in (lo, hi)}, values_per_range)
+    if not total:
+        return [None for _ in probs]
+    out = []
+    for lo, hi, frac in _rank_positions(total, probs):
+        a, b = values[lo], values[hi]
+        if isinstance(a, Decimal):
+            q = a + (b - a) * Decimal(repr(frac))
+            out.append(float(q))
+        else:
+            out.append(float(a) + (float(b) - float(a)) * frac)
+    return out
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Callable[[int], Iterable[int]],
+                    values_per_range: int = 200_000) -> tuple[int, dict]:
+    """The number n of non-null values of ``column``, and the values at ``ranks(n)``, numbered from 0 in sorted order.
 
     The distinct values are cut into about distinct/``values_per_range``
     ranges, so no task ever sorts more than about ``values_per_range``
@@ -50,7 +70,7 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), values_per_r
     sizes = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     total, distinct = sizes["total"], sizes["distinct"]
     if not total:
-        return [None for _ in probs]
+        return 0, {}
     ranges = max(1, math.ceil(distinct / values_per_range))
     if ranges == 1:
         bucketed = counts.withColumn("_b", F.lit(0.0))
@@ -66,8 +86,7 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), values_per_r
         per_bucket = sorted((int(r["_b"]), int(r["n"])) for r in
                             bucketed.groupBy("_b").agg(F.sum("n").alias("n")).collect())
 
-    positions = _rank_positions(total, probs)
-    wanted = sorted({r for lo, hi, _ in positions for r in (lo, hi)})
+    wanted = sorted(set(ranks(total)))
     starts, acc = {}, 0
     for b, n in per_bucket:
         starts[b] = (acc, acc + n)
@@ -99,15 +118,7 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), values_per_r
                 return v
         raise RuntimeError(f"rank {rank} not resolved")
 
-    out = []
-    for lo, hi, frac in positions:
-        a, b = value_at(lo), value_at(hi)
-        if isinstance(a, Decimal):
-            q = a + (b - a) * Decimal(repr(frac))
-            out.append(float(q))
-        else:
-            out.append(float(a) + (float(b) - float(a)) * frac)
-    return out
+    return total, {rank: value_at(rank) for rank in wanted}
 
 
 def approx_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75), accuracy: int = 10000) -> list:

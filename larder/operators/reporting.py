@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import week_calendar, week_ending_sunday
+from larder.operators.quantiles import values_at_ranks
 from larder.schemas import MONEY_SUM
 
 REQUIRED_COLUMNS = ("order_date", "total_amount", "customer_id", "order_id")
@@ -280,3 +281,25 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     return versions.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(of(False, F.lit(1))).alias("orders_before"), F.count(of(True, F.lit(1))).alias("orders_after"),
         revenue(False).alias("revenue_before"), revenue(True).alias("revenue_after"))
+
+
+def customer_value_scores(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scores of 1 to 5 for how recently, how often and for how much each known customer ordered.
+
+    A score is 1 plus the number of fifths of the customers that lie below, so equal values score alike. The four values at
+    which a score rises are looked up exactly, which takes no sort of all customers in one task.
+    """
+    values = {"recency_score": F.unix_date("last_order"), "frequency_score": F.col("orders"), "revenue_score": F.col("revenue")}
+    per_customer = of_known_customers(orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").cast(MONEY_SUM).alias("revenue")), customers).checkpoint()
+
+    def places(n: int) -> list[int]:
+        """At least k fifths of n customers lie below a value if the one at place ceil(k * n / 5) does."""
+        return [-(-k * n // 5) - 1 for k in range(1, 5)] if n else []
+
+    scores = []
+    for name, value in values.items():
+        n, found = values_at_ranks(per_customer.select(value.alias("value")), "value", places)
+        scores.append(sum(((value > found[place]).cast("int") for place in places(n)), F.lit(1)).alias(name))
+    return per_customer.select("*", *scores)

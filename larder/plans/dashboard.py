@@ -230,3 +230,9 @@ def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFr
     """Customers by the month of their first order: how many order in each later month, and for how much."""
     orders = reporting.default_view_filter(stored_orders(spark, tables_dir))
     return reporting.monthly_cohorts(orders, stored_customers(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every customer of the default view from 1 to 5 by last order, number of orders and revenue."""
+    orders = reporting.default_view_filter(stored_orders(spark, tables_dir))
+    return reporting.customer_value_scores(orders, stored_customers(spark, tables_dir))

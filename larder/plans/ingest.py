@@ -190,9 +190,29 @@ def weekly_revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFra
     An order arrives on the export day that the name of its file holds.
     """
     orders = cleaning.ingest_orders(typed_order_rows(spark, tables_dir), keep_source=True)
-    pattern = "orders_([0-9]{4})([0-9]{2})([0-9]{2})"
-    arrival = F.concat_ws("-", *(F.regexp_extract("src_file", pattern, part) for part in (1, 2, 3))).try_cast("date")
-    return reporting.revenue_completeness(orders.withColumn("arrival", arrival))
+    return reporting.revenue_completeness(orders.withColumn("arrival", cleaning.export_day("src_file")))
+
+
+def order_load_with_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the order export even if some values are unreadable; every line not loaded goes to ``order_quarantine``.
+
+    Both tables are written in full before either becomes current. Returns the quarantined lines.
+    """
+    store = store or TableStore.for_session(spark)
+    orders, left_out = cleaning.load_readable_orders(order_export(spark, tables_dir))
+    for version in [store.stage(orders, "orders", schemas.ORDERS), store.stage(left_out, "order_quarantine")]:
+        store.commit(version)
+    return store.read("order_quarantine")
+
+
+def order_version_history(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild every order's history from the export files into the table ``order_history``.
+
+    What was known of an order on a day is its last version with ``valid_from`` on or before that day.
+    """
+    store = store or TableStore.for_session(spark)
+    store.write(cleaning.order_versions(typed_order_rows(spark, tables_dir)), "order_history")
+    return store.read("order_history")
 
 
 def reconcile_orders_with_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ JOBS = [
     "join_orders_customers", "dashboard_filtered_orders", "dashboard_filter_bounds",
     "dashboard_summary", "dashboard_top_customers", "dashboard_weekly_revenue",
     "orders_per_customer", "revenue_by_customer", "top_customers_all_time", "weekly_revenue_all_time", "summary_all_time",
-    "dashboard_saved_views", "customer_first_order_cohorts",
+    "dashboard_saved_views", "customer_first_order_cohorts", "customer_value_scores",
 ]
 
 

@@ -50,3 +50,22 @@ def test_too_few_customers_are_refused(spark, odd_dir, scratch_dir, monkeypatch)
     monkeypatch.setattr(forecast, "TRAINING_DAY", dt.date(2000, 1, 1))
     with pytest.raises(ValueError, match="at least 100"):
         forecast.returning_customer_forecast(spark, odd_dir, TableStore(spark, scratch_dir))
+
+
+def test_backtest_counts_and_first_model(spark, small_dir):
+    got = forecast.forecast_backtest(spark, small_dir).orderBy("as_of").collect()
+    assert [row.as_of.isoformat() for row in got] == ["2022-07-01", "2022-10-01", "2023-01-01", "2023-04-01", "2023-07-01",
+                                                      "2023-10-01", "2024-01-01"]
+    orders, customers = stored_orders(spark, small_dir), stored_customers(spark, small_dir)
+    for row in (got[0], got[-1]):
+        before = forecast.quarter_starts(row.as_of, row.as_of)[0]
+        known = forecast.features_as_of(orders, customers, row.as_of).toPandas()
+        train = forecast.features_as_of(orders, customers, before).checkpoint()
+        assert (row.customers, row.returned) == (len(known), known["label"].sum())
+        labels = train.toPandas()["label"]
+        assert row.baseline_accuracy == pytest.approx((known["label"] == int(labels.mean() > 0.5)).mean())
+        if len(labels) >= 100 and labels.nunique() == 2:
+            fit = models.fit_logistic(train, feature_cols=forecast.FEATURES)
+            odds = fit.intercept + known[list(forecast.FEATURES)].astype(float).to_numpy() @ fit.weights
+            assert row.expected == pytest.approx((1 / (1 + np.exp(-odds))).sum(), rel=1e-6)
+            assert row.accuracy == pytest.approx(((odds > 0) == known["label"]).mean())

@@ -19,6 +19,7 @@ JOBS = [
     (ingest, "ingest_customer_file"), (ingest, "drop_negative_amounts"), (ingest, "dedupe_orders_keep_first"),
     (ingest, "ingest_cleaning_report"), (ingest, "etl_run"), (ingest, "upsert_customers_from_file"),
     (ingest, "upsert_orders_from_file"), (ingest, "ingest_then_customer_features"),
+    (ingest, "order_load_with_quarantine"), (ingest, "order_version_history"),
     (audits, "audit_null_customer"), (audits, "audit_nonpositive_amount"), (audits, "audit_orphan_orders"),
     (audits, "audit_duplicate_order_ids"), (audits, "audit_duplicate_customer_ids"), (audits, "row_counts"),
     (audits, "null_profile"), (audits, "schema_conformance"),
