@@ -25,10 +25,12 @@ def order_minhash(text: Column) -> Column:
     """
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return _let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _let(
-        F.sort_array(F.transform(hashes, lambda word, place: _packed(hashes, word, place))),
-        lambda pairs: _let(F.filter(pairs, lambda pair, i: (i < KEPT) | (_bin(F.get(pairs, i - KEPT)) != _bin(pair))),
-                           lambda kept: F.array_join(F.array_compact(
-                               F.transform(kept, lambda pair, i: _slot(kept, pair, i))), " "))))
+        F.sort_array(F.transform(hashes, lambda word, place: _packed(F.xxhash64(word, F.get(hashes, place + 1)), place))),
+        lambda pairs: _let(
+            F.sort_array(F.transform(pairs, lambda pair, i: _numbered(pairs, pair, i))),
+            lambda pairs: _let(F.filter(pairs, lambda pair, i: (i < KEPT) | (_bin(F.get(pairs, i - KEPT)) != _bin(pair))),
+                               lambda kept: F.array_join(F.array_compact(
+                                   F.transform(kept, lambda pair, i: _slot(kept, pair, i))), " ")))))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -42,10 +44,25 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _packed(hashes: Column, word: Column, place: Column) -> Column:
-    """Bin and hash of a word pair, then its place, in one number: repeats sort by occurrence."""
-    pair = F.shiftrightunsigned(F.xxhash64(word, F.get(hashes, place + 1)), _PLACE_BITS + 1)
-    return F.shiftleft(pair, _PLACE_BITS) + F.least(place, F.lit((1 << _PLACE_BITS) - 1))
+def _packed(pair: Column, place: Column) -> Column:
+    """Bin and hash of a word pair, then its place, in one number: repeats sort by place."""
+    return F.shiftleft(F.shiftrightunsigned(pair, _PLACE_BITS + 1), _PLACE_BITS) + F.least(place, F.lit((1 << _PLACE_BITS) - 1))
+
+
+def _numbered(pairs: Column, pair: Column, i: Column) -> Column:
+    """Entry i of the sorted pairs, hashed anew with its occurrence number unless it is a pair's first.
+
+    Equal pairs stand together, so the number of equal ones before an entry is found by halving steps.
+    """
+    own = F.shiftright(pair, _PLACE_BITS)
+
+    def same(back: Column) -> Column:
+        return F.shiftright(F.get(pairs, i - back), _PLACE_BITS) == own
+
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(_PLACE_BITS + 1))))
+    before = F.aggregate(steps, F.lit(0), lambda found, step: F.when(same(found + step), found + step).otherwise(found))
+    return (F.when(same(F.lit(1)), _packed(F.xxhash64(own, before), pair.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))))
+            .otherwise(pair))
 
 
 def _bin(pair: Column) -> Column:
@@ -59,7 +76,6 @@ def _slot(kept: Column, first: Column, i: Column) -> Column:
         mask = F.lit((1 << _PLACE_BITS) - 1)
         in_order = first.bitwiseAND(mask) <= second.bitwiseAND(mask)
         return (F.when(_bin(first) != _bin(second), F.xxhash64(a))
-                .when(a == b, F.xxhash64(a, F.lit(1), b, F.lit(2)))
                 .when(in_order, F.xxhash64(a, b)).otherwise(F.xxhash64(b, a)))
     second = F.coalesce(F.get(kept, i + 1), F.lit(-1).cast("long"))
     digits = F.hex(F.shiftleft(_bin(first), 16) + ordered(second).bitwiseAND(F.lit(0xFFFF)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -150,9 +151,11 @@ def combined_spans(text: str, base: list[Span], tagged: list[Span]) -> list[Span
     Where the tagger took several numbers for one, those between its spaces count.
     """
     taken = sorted((start, end) for start, end, _ in base)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     added = []
     for start, end, kind in (piece for span in tagged for piece in _pieces(text, span)):
-        if _valid(kind, text[start:end]) and not any(a < end and start < b for a, b in taken):
+        earlier = bisect_left(starts, end)
+        if _valid(kind, text[start:end]) and not (earlier and reach[earlier - 1] > start):
             added.append((start, end, kind))
     return sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))
 
