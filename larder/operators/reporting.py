@@ -18,6 +18,7 @@ from larder.operators.quantiles import values_at_ranks
 from larder.schemas import MONEY_SUM
 
 REQUIRED_COLUMNS = ("order_date", "total_amount", "customer_id", "order_id")
+MANY_ROWS = 1_000_000
 
 
 def join_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -32,6 +33,15 @@ def join_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .select("order_id", "total_amount", "order_date", "customer_id", "customer_name"))
 
 
+def looked_up(rows: DataFrame) -> DataFrame:
+    """``rows`` as the right side of a join; many rows become hash tables, one for each part of the left side.
+
+    A merge join would sort the left side, and with it all rows of the busiest key in one task. A few rows are left to the
+    optimizer, which may broadcast them.
+    """
+    return rows.hint("shuffle_hash") if rows.count() > MANY_ROWS else rows
+
+
 def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> None:
     """Raise when any required column is missing."""
     missing = [c for c in columns if c not in df.columns]

@@ -36,7 +36,7 @@ SAVED_VIEWS = {
 def joined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored orders joined to their customers (orders of unknown customers drop out)."""
     return reporting.join_orders_customers(stored_orders(spark, tables_dir),
-                                           stored_customers(spark, tables_dir))
+                                           reporting.looked_up(stored_customers(spark, tables_dir)))
 
 
 def filtered_orders(spark: SparkSession, tables_dir: str, start_date=START_DATE, end_date=END_DATE,
