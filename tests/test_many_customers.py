@@ -18,7 +18,7 @@ def many(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [dashboard.join_orders_customers])
+@pytest.mark.parametrize("job", [dashboard.join_orders_customers, dashboard.approx_weekly_customers])
 def test_orders_are_not_sorted_to_meet_their_customers(spark, small_dir, many, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
