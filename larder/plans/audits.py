@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import audits, cleaning
+from larder.operators.reporting import looked_up
 from larder.sources.tables import customer_export, order_export, read_table, stored_customers, stored_orders
 
 
@@ -17,7 +18,7 @@ def audit_nonpositive_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.orphan_rows(stored_orders(spark, tables_dir), stored_customers(spark, tables_dir))
+    return audits.orphan_rows(stored_orders(spark, tables_dir), looked_up(stored_customers(spark, tables_dir)))
 
 
 def audit_duplicate_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from larder.operators import reporting
-from larder.plans import dashboard
+from larder.plans import audits, dashboard
 
 
 @pytest.fixture
@@ -18,7 +18,7 @@ def many(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [dashboard.join_orders_customers, dashboard.approx_weekly_customers])
+@pytest.mark.parametrize("job", [dashboard.join_orders_customers, dashboard.approx_weekly_customers, audits.audit_orphan_orders])
 def test_orders_are_not_sorted_to_meet_their_customers(spark, small_dir, many, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
