@@ -158,6 +158,20 @@ def summary_metrics(df: DataFrame) -> DataFrame:
     )
 
 
+def summary_of_many(df: DataFrame, rows: int) -> DataFrame:
+    """``summary_metrics`` for a table of about ``rows`` orders, most of them with an id of their own.
+
+    The ids are dealt out unsummed to parts of about MANY_ROWS, so that the ids a task holds don't grow with the table.
+    """
+    if rows <= MANY_ROWS:
+        return summary_metrics(df)
+    customers = df.groupBy("customer_id").agg(F.sum("total_amount").alias("revenue")).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
+        F.count("customer_id").alias("unique_customers"))
+    ids = df.select("order_id").repartition(rows // MANY_ROWS + 1, "order_id")
+    return customers.crossJoin(ids.agg(F.count_distinct("order_id").alias("total_orders")))
+
+
 def revenue_by_customer(df: DataFrame) -> DataFrame:
     """Revenue (sum of non-null amounts, 0 if none) and row count per customer."""
     return df.groupBy("customer_id").agg(

@@ -182,7 +182,7 @@ def weekly_revenue_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.summary_metrics(all_time_view(spark, tables_dir))
+    return reporting.summary_of_many(all_time_view(spark, tables_dir), stored_orders(spark, tables_dir).count())
 
 
 def approx_weekly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
