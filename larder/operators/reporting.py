@@ -130,23 +130,34 @@ def filter_bounds(orders: DataFrame, start_date=None, end_date=None, min_amount=
     order count is combined map-side), then over all customers. With ``customers``
     only the orders of these count; they are matched one row per customer.
     """
-    in_range = date_range_predicate(start_date, end_date)
-    amount = 0 if min_amount is None else min_amount
-    passes = in_range & F.col("total_amount").isNotNull() & (F.col("total_amount") >= F.lit(amount))
-    per_customer = orders.groupBy("customer_id").agg(
-        F.min("order_date").alias("_min_date"),
-        F.max("order_date").alias("_max_date"),
-        F.max(F.when(in_range, F.col("total_amount"))).alias("_max_amount"),
-        F.count(F.when(passes, F.lit(1))).alias("_n"),
-    )
+    per_customer = bounds_per_customer(orders, [(start_date, end_date, min_amount)])
     if customers is not None:
         per_customer = of_known_customers(per_customer, customers)
-    return per_customer.agg(
-        F.min("_min_date").alias("min_date"),
-        F.max("_max_date").alias("max_date"),
-        F.coalesce(F.max("_max_amount").cast("bigint"), F.lit(0).cast("bigint")).alias("max_amount"),
-        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("max_orders"),
-    )
+    return per_customer.agg(*offered_bounds(0))
+
+
+def bounds_per_customer(orders: DataFrame, views: list[tuple]) -> DataFrame:
+    """What the bounds of several views need to know of each customer, from one pass over the orders.
+
+    A view is (start_date, end_date, min_amount). View i gets ``_max_amount<i>``, the largest amount between its dates, and ``_n<i>``,
+    the number of orders it keeps.
+    """
+    columns = [F.min("order_date").alias("_min_date"), F.max("order_date").alias("_max_date")]
+    for i, (start_date, end_date, min_amount) in enumerate(views):
+        in_range = date_range_predicate(start_date, end_date)
+        amount = 0 if min_amount is None else min_amount
+        passes = in_range & F.col("total_amount").isNotNull() & (F.col("total_amount") >= F.lit(amount))
+        columns += [F.max(F.when(in_range, F.col("total_amount"))).alias(f"_max_amount{i}"),
+                    F.count(F.when(passes, F.lit(1))).alias(f"_n{i}")]
+    return orders.groupBy("customer_id").agg(*columns)
+
+
+def offered_bounds(view: int) -> list[Column]:
+    """Aggregates that turn the rows of ``bounds_per_customer`` into the ranges one view offers."""
+    return [F.min("_min_date").alias("min_date"),
+            F.max("_max_date").alias("max_date"),
+            F.coalesce(F.max(f"_max_amount{view}").cast("bigint"), F.lit(0).cast("bigint")).alias("max_amount"),
+            F.coalesce(F.max(f"_n{view}"), F.lit(0)).cast("bigint").alias("max_orders")]
 
 
 def summary_metrics(df: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def write_view(store: TableStore, name: str, filtered: DataFrame) -> DataFrame:
     """
     store.write(filtered, f"view_{name}_orders")
     filtered = store.read(f"view_{name}_orders")
-    store.write(reporting.summary_metrics(filtered), f"view_{name}_summary")
+    store.write(reporting.summary_of_many(filtered, filtered.count()), f"view_{name}_summary")
     store.write(reporting.top_customers(filtered, 10), f"view_{name}_top_customers")
     store.write(reporting.weekly_revenue(filtered), f"view_{name}_weekly_revenue")
     return filtered
@@ -206,23 +206,37 @@ def write_view(store: TableStore, name: str, filtered: DataFrame) -> DataFrame:
 
 def save_view(store: TableStore, name: str, orders: DataFrame, customers: DataFrame, start_date=None, end_date=None,
               min_amount=None, min_orders=None) -> tuple:
-    """Write one dashboard view's tables and return its line of the overview.
+    """Write one dashboard view's tables and return its line of the overview; see ``save_views``."""
+    filters = {"start_date": start_date, "end_date": end_date, "min_amount": min_amount, "min_orders": min_orders}
+    return save_views(store, orders, customers, {name: filters})[0]
 
-    See ``write_view`` for the tables.
+
+def save_views(store: TableStore, orders: DataFrame, customers: DataFrame, views: dict[str, dict]) -> list[tuple]:
+    """Write the tables of several dashboard views (see ``write_view``) and return their lines of the overview.
+
+    A view's filters are start_date, end_date, min_amount and min_orders, each of which may be left out. One pass over the orders
+    finds the limits of all views and their customers; after that each view reads the orders once.
     """
-    filtered = write_view(store, name, filter_order_table(orders, customers, start_date, end_date, min_amount, min_orders))
-    bounds = reporting.filter_bounds(orders, start_date, end_date, min_amount, customers).first()
-    return (name, start_date or bounds["min_date"], end_date or bounds["max_date"], bounds["max_amount"],
-            bounds["max_orders"], *reporting.summary_metrics(filtered).first())
+    spent = [tuple(filters.get(key) for key in ("start_date", "end_date", "min_amount")) for filters in views.values()]
+    known = customers.join(reporting.bounds_per_customer(orders, spent), "customer_id").checkpoint()
+    lines = []
+    for i, (name, filters) in enumerate(views.items()):
+        min_orders = filters.get("min_orders")
+        wanted = known.where(F.col(f"_n{i}") >= (1 if min_orders is None else max(1, int(min_orders))))
+        write_view(store, name, reporting.join_orders_customers(reporting.filter_spent(orders, *spent[i]),
+                                                                reporting.looked_up(wanted)))
+        bounds = known.agg(*reporting.offered_bounds(i)).first()
+        lines.append((name, spent[i][0] or bounds["min_date"], spent[i][1] or bounds["max_date"], bounds["max_amount"],
+                      bounds["max_orders"], *store.read(f"view_{name}_summary").first()))
+    return lines
 
 
 def dashboard_saved_views(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Refresh every saved view: the dates applied, the limits its filters offer and its headline numbers."""
     store = store or TableStore.for_session(spark)
     orders, customers = stored_orders(spark, tables_dir), stored_customers(spark, tables_dir)
-    lines = [save_view(store, name, orders, customers, **filters) for name, filters in SAVED_VIEWS.items()]
     return spark.createDataFrame(
-        lines, "view string, start_date date, end_date date, max_amount bigint, max_orders bigint, "
+        save_views(store, orders, customers, SAVED_VIEWS), "view string, start_date date, end_date date, max_amount bigint, max_orders bigint, "
                "total_revenue decimal(28,2), unique_customers bigint, total_orders bigint")
 
 

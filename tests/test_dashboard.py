@@ -129,3 +129,10 @@ def test_saved_view_writes_its_tables_and_rejects_reversed_dates(spark, small_di
     assert store.read("view_large_weekly_revenue").agg(F.sum("revenue")).first()[0] == line[5]
     with pytest.raises(ValueError, match="after end date"):
         dashboard.save_view(store, "reversed", orders, customers, dt.date(2023, 2, 1), dt.date(2023, 1, 1))
+
+
+def test_saved_views_share_one_pass_for_their_limits(spark, small_dir, scratch_dir, monkeypatch):
+    passes, counted = [], reporting.bounds_per_customer
+    monkeypatch.setattr(reporting, "bounds_per_customer", lambda *args: passes.append(1) or counted(*args))
+    assert dashboard.dashboard_saved_views(spark, small_dir, TableStore(spark, scratch_dir)).count() == len(dashboard.SAVED_VIEWS)
+    assert len(passes) == 1
