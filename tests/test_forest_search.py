@@ -34,14 +34,30 @@ def test_accuracy_is_that_of_forests_fitted_on_the_rows(customers):
         assert found[20, depth, leaf] == pytest.approx(np.mean(fitted), abs=0.03)
 
 
-def test_all_settings_are_searched_in_a_few_jobs(spark, customers):
-    spark.sparkContext.setJobGroup("forest-search", "all settings")
+def jobs_of(spark, action):
+    """The result of ``action`` and how many Spark jobs it took."""
+    spark.sparkContext.setJobGroup(action.__name__, "all settings")
     try:
-        result = modeling.grid_search_forest(customers)
-        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("forest-search")
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(action.__name__))
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert len(result.grid) == 27 and len(jobs) < 100
+
+
+def test_all_settings_are_searched_in_a_few_jobs(spark, customers):
+    def search():
+        return modeling.grid_search_forest(customers)
+
+    result, jobs = jobs_of(spark, search)
+    assert len(result.grid) == 27 and jobs < 100
+
+
+def test_the_whole_workflow_takes_a_few_jobs(spark, customers, monkeypatch):
+    def workflow():
+        return modeling.random_forest_workflow(spark, "").where("step = 'grid_search'").count()
+
+    monkeypatch.setattr(modeling, "model_input", lambda *_: customers)
+    settings, jobs = jobs_of(spark, workflow)
+    assert settings == 27 and jobs < 150
 
 
 def test_leaves_hold_enough_rows_and_depth_is_kept():
