@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from larder.llm.text_arrays import mix
 
 SPACE = "▁"
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 40_000
 LONGEST_REMEMBERED = 64
-SIDE_BY_SIDE = 4_096
+SIDE_BY_SIDE = 1_024
 ROWS_CHARS = 1 << 20
 _codecs: dict[str, PieceCodec] = {}
 
@@ -63,6 +63,7 @@ class PieceCodec:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
         self.memory: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> PieceCodec:
@@ -144,11 +145,16 @@ class PieceCodec:
         return ends.pop()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """All ids of each text."""
+        """All ids of each text.
+
+        Once many words are remembered, those not seen again until there are as many new ones are forgotten.
+        """
         if len(self.memory) > MEMORY_WORDS:
-            self.memory.clear()
+            self.older, self.memory = self.memory, {}
         units = [self.units.findall(text) for text in texts]
         new = set().union(*units).difference(self.memory)
+        self.memory.update({unit: self.older[unit] for unit in new.intersection(self.older)})
+        new.difference_update(self.older)
         short = sorted((unit for unit in new if len(unit) <= LONGEST_REMEMBERED), key=len)
         for i in range(0, len(short), SIDE_BY_SIDE):
             self._remember(short[i:i + SIDE_BY_SIDE])
@@ -157,6 +163,9 @@ class PieceCodec:
         return [np.frombuffer(b"".join([known[unit] if unit in known else long[unit] for unit in own]), np.int32)
                 for own in units]
 
+    def forget(self) -> None:
+        self.memory, self.older = {}, {}
+
     def _streamed(self, unit: str) -> bytes:
         return b"".join(np.array(group, np.int32).tobytes() for group in self.stream(unit))
 
@@ -243,7 +252,7 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
                      pa.array(counts), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "round_trip"])
                 first += len(texts)
         # The worker goes on to other tasks, which shouldn't find its memory full of words.
-        codec.memory.clear()
+        codec.forget()
 
     return (documents.selectExpr("cast(doc_id as long) as doc_id", "text")
             .mapInArrow(encode, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"))
