@@ -9,6 +9,9 @@ customer, which would put that customer's rows in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,6 +186,44 @@ def summary_of_many(df: DataFrame, rows: int) -> DataFrame:
     return customers.crossJoin(ids.agg(F.count_distinct("order_id").alias("total_orders")))
 
 
+@dataclass(frozen=True)
+class RunningSummary:
+    """The numbers of ``summary_metrics`` over the default view, brought up to date by the orders that change.
+
+    ``counts`` has one row for each known customer: ``entries``, its rows in the customers table, and ``orders``, how many the view has.
+    """
+
+    counts: DataFrame
+    total_revenue: Decimal = Decimal(0)
+    unique_customers: int = 0
+    total_orders: int = 0
+
+    @classmethod
+    def of_no_orders(cls, customers: DataFrame) -> RunningSummary:
+        return cls(customers.where("customer_id is not null").groupBy("customer_id")
+                   .agg(F.count("*").alias("entries")).withColumn("orders", F.lit(0).cast("long")))
+
+    def changed(self, before: DataFrame | None, after: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> RunningSummary:
+        """The summary once the orders ``before`` are replaced by ``after``; an id in either is there with all its orders.
+
+        ``keep`` stores the new counts and returns them as stored.
+        """
+        rows = default_view_filter(after).select("customer_id", "order_id", "total_amount", F.lit(1).alias("sign"))
+        if before is not None:
+            rows = rows.union(default_view_filter(before).select("customer_id", "order_id", "total_amount", F.lit(-1))).checkpoint()
+        moved = rows.groupBy("customer_id").agg(
+            F.sum("sign").alias("more"), F.sum(F.col("total_amount") * F.col("sign")).cast(MONEY_SUM).alias("revenue"))
+        counts = keep(self.counts.select("customer_id", "entries", "orders").join(moved, "customer_id", "left").select(
+            "customer_id", "entries", (F.col("orders") + F.coalesce("more", F.lit(0))).alias("orders"),
+            (F.col("revenue") * F.col("entries")).cast(MONEY_SUM).alias("more_revenue")))
+        revenue, customers = counts.agg(F.coalesce(F.sum("more_revenue"), F.lit(0)).cast(MONEY_SUM), F.count_if(F.col("orders") > 0)).first()
+        per_id = (of_known_customers(rows.where("order_id is not null"), counts).groupBy("order_id")
+                  .agg((F.max("sign") + F.min("sign")).alias("signs")))
+        # Ids that only one version has; those in both add up to 0.
+        orders = per_id.agg(F.coalesce(F.sum(F.signum("signs")), F.lit(0)).cast("long")).first()[0]
+        return RunningSummary(counts, self.total_revenue + revenue, customers, self.total_orders + orders)
+
+
 def revenue_by_customer(df: DataFrame) -> DataFrame:
     """Revenue (sum of non-null amounts, 0 if none) and row count per customer."""
     return df.groupBy("customer_id").agg(

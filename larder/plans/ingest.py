@@ -167,19 +167,26 @@ def monthly_order_loads(spark: SparkSession, tables_dir: str, store: TableStore
     """Load the order export month by month, and report the dashboard's headline numbers after every load.
 
     The files of one month, named ``orders_YYYYMM...``, are cleaned on their own and merged into the orders table
-    that the load before left. The table is kept by month of order, and a load rewrites only the months it changes. Only the
-    names of the months reach the driver.
+    that the load before left. The table is kept by month of order, and a load rewrites only the months it changes. The headline
+    numbers are counted on the whole table once; after each load its orders are read from the table as it was and as it is now, and
+    the numbers move by the difference. Each customer's number of orders is staged as ``view_orders`` for that, and never made current.
+    Only the names of the months reach the driver.
     """
     store = store or TableStore.for_session(spark)
     customers = upsert_customers_from_file(spark, tables_dir, store)
     export, month = order_export(spark, tables_dir), F.substring("src_file", 1, len("orders_YYYYMM"))
     store.write_by_month(stored_orders(spark, tables_dir), "orders", schemas.ORDERS, "order_date")
+
+    def keep(counts: DataFrame) -> DataFrame:
+        return spark.read.schema(counts.schema).parquet(store.stage(counts, "view_orders")[1])
+
+    summary = reporting.RunningSummary.of_no_orders(customers).changed(None, store.read("orders"), keep)
     lines = []
     for load, in export.select(month.alias("load")).distinct().orderBy("load").collect():
         files = export.where(F.col("src_file").startswith(load) & (month == load))
         merge = merge_orders(store, cleaning.ingest_orders(cleaning.typed_order_rows(files)))
-        view = reporting.default_view(reporting.join_orders_customers(store.read("orders"), customers))
-        lines.append((load, merge.added, merge.replaced, *reporting.summary_metrics(view).first()))
+        summary = summary.changed(merge.touched_before, merge.touched_after, keep)
+        lines.append((load, merge.added, merge.replaced, summary.total_revenue, summary.unique_customers, summary.total_orders))
     return spark.createDataFrame(lines, "load string, orders_added bigint, orders_replaced bigint, "
                                         "total_revenue decimal(28,2), unique_customers bigint, total_orders bigint")
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from larder.schemas import conform
 from larder.session import warehouse_root
+from larder.sources.key_filter import KeyFilter
 
 COMMIT = "version string, location string, month string, schema string"
 UNDATED = "undated"
@@ -38,13 +39,19 @@ class Part:
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did: the ``months`` it rewrote, their rows ``before`` and ``after``, and how many rows came in."""
+    """What a merge did: the ``months`` it rewrote, their rows ``before`` and ``after``, and how many rows came in.
+
+    ``touched_before`` and ``touched_after`` are the rows of the merged keys in the whole table, with those of null keys and of
+    a few other keys. Each key is there with all its rows or with none, so the two versions differ as those of the table do.
+    """
 
     months: list[str]
     before: DataFrame
     after: DataFrame
     added: int
     replaced: int
+    touched_before: DataFrame
+    touched_after: DataFrame
 
 
 def month_of(date: str) -> Column:
@@ -124,8 +131,8 @@ class TableStore:
             return month != UNDATED and (first is None or month >= first) and (last is None or month <= last)
         return self._read(table, wanted)
 
-    def _read(self, table: str, wanted) -> DataFrame:
-        lines = self._current(table)
+    def _read(self, table: str, wanted, lines: list | None = None) -> DataFrame:
+        lines = self._current(table) if lines is None else lines
         if not lines:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
         schema = next((line["schema"] for line in lines if line["schema"]), None)
@@ -137,12 +144,16 @@ class TableStore:
         """Write ``df`` as the new version of ``table``, kept by the month of its column ``date``."""
         self._record_months(table, schema, date, self._write_months(df, table, schema, date))
 
-    def _write_months(self, df: DataFrame, table: str, schema: StructType, date: str) -> list[Part]:
-        """A new folder for each month of ``df``; rows are cut into ranges, so a large month is written by many tasks."""
+    def _write_months(self, df: DataFrame, table: str, schema: StructType, date: str, in_ranges: bool = True) -> list[Part]:
+        """A new folder for each month of ``df``; rows are cut into ranges, so a large month is written by many tasks.
+
+        Without ``in_ranges`` every task writes the rows it has, which suits rows that were just read from the months' folders.
+        """
         location = self._new_location(table)
         rows = conform(df, schema).withColumn("_month", month_of(date))
-        (rows.repartitionByRange("_month", *(F.col(name) for name in schema.names))
-         .write.mode("errorifexists").partitionBy("_month").parquet(location))
+        if in_ranges:
+            rows = rows.repartitionByRange("_month", *(F.col(name) for name in schema.names))
+        rows.write.mode("errorifexists").partitionBy("_month").parquet(location)
         written = self.spark.read.schema("_month string").parquet(location).distinct().collect()
         return [Part(f"{location}/_month={line[0]}", line[0]) for line in written]
 
@@ -154,20 +165,28 @@ class TableStore:
         """Put ``updates`` in place of the rows with the same key in a table kept by month, and add the others.
 
         A null key equals none, so such rows are always added. Only months that don't hold exactly the same rows afterwards
-        get a new folder; without any, no new version is written.
+        get a new folder; without any, no new version is written. The table is scanned, but only rows of merged keys are shuffled.
         """
         names = schema.names
         updates = conform(updates, schema).checkpoint()
+        rows = updates.count()
         keys = updates.select(key).where(F.col(key).isNotNull())
-        parts = self.parts(table)
-        replaced = self.read(table).join(keys, key, "left_semi").select(names).checkpoint()
+        merged = KeyFilter.of(keys, key, rows)
+        lines = self._current(table)
+        touched = merged.passing(self._read(table, lambda month: True, lines)).select(names)
+        replaced = touched.join(keys, key, "left_semi").select(names).checkpoint()
         differences = (replaced.withColumn("_count", F.lit(-1)).union(updates.withColumn("_count", F.lit(1)))
                        .groupBy(names).agg(F.sum("_count").alias("_count")).where("_count <> 0"))
         months = sorted(line[0] for line in differences.select(month_of(date)).distinct().collect())
-        before = self._read(table, lambda month: month in months)
+        before = self._read(table, lambda month: month in months, lines)
+        known = replaced.select(key).distinct()
         if months:
-            rows = before.join(keys, key, "left_anti").select(names).union(updates.where(month_of(date).isin(months)))
-            self._record_months(table, schema, date, [part for part in parts if part.month not in months]
-                                + self._write_months(rows, table, schema, date))
-        known = replaced.select(key).distinct().count()
-        return Merge(months, before, self._read(table, lambda month: month in months), updates.count() - known, known)
+            kept = merged.others(before).select(names).union(merged.passing(before).join(known, key, "left_anti").select(names))
+            others = [Part(line["location"], line["month"]) for line in lines if line["location"] and line["month"] not in months]
+            self._record_months(table, schema, date, others + self._write_months(
+                kept.union(updates.where(month_of(date).isin(months))), table, schema, date, in_ranges=False))
+        count = known.count()
+        lines = self._current(table)
+        after = self._read(table, lambda month: month in months, lines)
+        return Merge(months, before, after, rows - count, count,
+                     touched, merged.passing(self._read(table, lambda month: True, lines)).select(names))
