@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import language_mixture, mixing, personal_data, piece_codec, shingle_join
-from larder.session import checkpoint_root, new_run_id
+from larder.session import checkpoint_root, limit_python_batches, new_run_id
 from larder.sources.tables import read_table
 
 SAME_PERCENT = 80
@@ -19,6 +19,7 @@ SHINGLE_WORDS = 5
 
 def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Set lang to the language most of the text is in, however mixed it is; documents without a letter go."""
+    limit_python_batches(spark)
     model = language_mixture.train_language_model(documents)
     found = language_mixture.identify_languages(documents, model)
     kept = found.where(F.col("lang_pred") != language_mixture.UNKNOWN)
@@ -27,11 +28,13 @@ def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
+    limit_python_batches(spark)
     return shingle_join.drop_near_copies(documents, SAME_PERCENT, SHINGLE_WORDS)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    limit_python_batches(spark)
     tagger = personal_data.train_personal_data_tagger(documents)
     return personal_data.mask_personal_data(documents, tagger).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts to SentencePiece ids."""
+    limit_python_batches(spark)
     return piece_codec.encode_documents(documents)
 
 
